@@ -81,15 +81,23 @@ def order_quarantine(messages: DataFrame) -> DataFrame:
     return checked.where(F.size("reasons") > 0)
 
 
-def _sum_or_null(c: str) -> Column:
-    # sum() over only nulls is null, matching "null when no amount".
-    return F.sum(c)
+def money_sum(c: str) -> Column:
+    """Sum of a money column, null when every value is null.
+
+    Amounts are added as decimals, so a total does not depend on the order in
+    which partitions or micro-batches combine; an amount too large for the
+    decimal type is added as a double instead.
+    """
+    exact = F.col(c).try_cast("decimal(28,6)")
+    decimal_part = F.sum(exact).cast("double")
+    overflow_part = F.sum(F.when(exact.isNull(), F.col(c)))
+    return F.when(F.count(c) > 0, F.coalesce(decimal_part, F.lit(0.0)) + F.coalesce(overflow_part, F.lit(0.0)))
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
     """Total order amount per (country, city) exactly as parsed; null is a group value."""
     return orders.groupBy("order_country_name", "order_city_name").agg(
-        _sum_or_null("order_amount").alias("total_order_amount"))
+        money_sum("order_amount").alias("total_order_amount"))
 
 
 def order_totals_dedup(messages: DataFrame) -> DataFrame:
@@ -106,7 +114,7 @@ def order_totals_dedup(messages: DataFrame) -> DataFrame:
 def order_totals_by_product(orders: DataFrame) -> DataFrame:
     """Order count and total amount per product name."""
     return orders.groupBy("order_product_name").agg(
-        F.count(F.lit(1)).alias("orders"), _sum_or_null("order_amount").alias("total_amount"))
+        F.count(F.lit(1)).alias("orders"), money_sum("order_amount").alias("total_amount"))
 
 
 def order_totals_rollup(orders: DataFrame) -> DataFrame:
@@ -118,7 +126,7 @@ def order_totals_rollup(orders: DataFrame) -> DataFrame:
     """
     rolled = orders.rollup("order_country_name", "order_city_name").agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("orders"),
-        _sum_or_null("order_amount").alias("total_amount"))
+        money_sum("order_amount").alias("total_amount"))
     level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "country").otherwise("all")
     return rolled.select(level.alias("level"), "order_country_name", "order_city_name", "orders", "total_amount")
 
@@ -130,7 +138,7 @@ def top_products_per_country(orders: DataFrame, k: int = 3) -> DataFrame:
     sees one row per product, not one per order.
     """
     sums = orders.where(F.col("order_product_name").isNotNull() & F.col("order_amount").isNotNull()) \
-        .groupBy("order_country_name", "order_product_name").agg(F.sum("order_amount").alias("total_amount"))
+        .groupBy("order_country_name", "order_product_name").agg(money_sum("order_amount").alias("total_amount"))
     w = Window.partitionBy("order_country_name").orderBy(F.col("total_amount").desc(),
                                                           F.col("order_product_name").asc())
     ranked = sums.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -142,7 +150,7 @@ def hourly_order_totals(orders: DataFrame) -> DataFrame:
     timed = orders.withColumn("_t", parse_order_time(F.col("order_datetime"))).where(F.col("_t").isNotNull())
     return timed.groupBy("order_country_name", F.date_trunc("hour", F.col("_t")).cast("timestamp_ntz")
                          .alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("orders"), _sum_or_null("order_amount").alias("total_amount"))
+        F.count(F.lit(1)).alias("orders"), money_sum("order_amount").alias("total_amount"))
 
 
 def website_order_share(orders: DataFrame) -> DataFrame:
