@@ -1,0 +1,3 @@
+WITH
+-- include: word_events
+SELECT word, count(*) AS est_count FROM word_events GROUP BY word ORDER BY est_count DESC, word LIMIT 100
