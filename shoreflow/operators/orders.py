@@ -27,8 +27,12 @@ ORDER_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}) ?(\d{2}:\d{2}:\d{2})$"
 
 
 def split_fields(line: Column) -> Column:
-    """The eight order fields of a CSV line as a struct of strings."""
-    return F.from_csv(line, _TEXT_SCHEMA)
+    """The eight order fields of a CSV line as a struct of strings.
+
+    A quoted field keeps its commas; a doubled quote inside it stands for one
+    quote, as the order-line encoder writes it.
+    """
+    return F.from_csv(line, _TEXT_SCHEMA, {"escape": '"'})
 
 
 def field_count(line: Column) -> Column:
