@@ -52,27 +52,38 @@ def temperature_forecast(readings_b: DataFrame, history_hours: int = 24) -> Data
 
 
 MEASURES = ("water_temperature", "turbidity", "battery_life")
+# Rank accuracy of the medians used as robust baselines.
+MEDIAN_ACCURACY = 10_000
+# Scale that makes the median absolute deviation estimate a standard deviation.
+MAD_SCALE = 1.4826
 
 
 def anomaly_scores(readings: DataFrame) -> DataFrame:
-    """Z-scores of each valid reading's measures against its beach and hour-of-day.
-
-    ``score`` is the root mean square of the finite z-scores. Baselines are
-    means and standard deviations per (beach, hour of day); the baseline table
-    has at most 24 rows per beach, and AQE broadcasts it when it is small.
+    """Robust z-scores of each valid reading's measures against its beach and hour of day.
+
+    The baseline of a (beach, hour of day) is the median of each measure and
+    its median absolute deviation, so a few absurd values (a battery of 1e9)
+    neither shift the baseline nor hide other anomalies. ``score`` is the
+    root mean square of the available z-scores. Both baselines are partial
+    aggregates (quantile summaries of fixed size per group); the baseline
+    tables have at most 24 rows per beach and are joined back on
+    (beach, hour of day), which AQE broadcasts when small.
     """
     valid = readings.where(F.col("valid")).withColumn("hour_of_day", F.hour(F.col("event_time")))
-    finite = [F.when(is_finite(F.col(m)), F.col(m)).alias(m) for m in MEASURES]
-    base_input = valid.select("beach", "hour_of_day", *finite)
-    stats = base_input.groupBy("beach", "hour_of_day").agg(
+    keys = ["beach", "hour_of_day"]
+    finite = {m: F.when(is_finite(F.col(m)), F.col(m)) for m in MEASURES}
+    medians = valid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("baseline_readings"),
-        *[F.avg(m).alias(f"_mean_{m}") for m in MEASURES],
-        *[F.stddev_samp(m).alias(f"_std_{m}") for m in MEASURES])
-    joined = valid.join(stats, ["beach", "hour_of_day"])
+        *[F.percentile_approx(finite[m], 0.5, MEDIAN_ACCURACY).alias(f"_median_{m}") for m in MEASURES])
+    centred = valid.join(medians, keys)
+    deviations = centred.groupBy(*keys).agg(
+        *[F.percentile_approx(F.abs(finite[m] - F.col(f"_median_{m}")), 0.5, MEDIAN_ACCURACY).alias(f"_mad_{m}")
+          for m in MEASURES])
+    joined = centred.join(deviations, keys)
 
     def z(m: str):
-        std = F.col(f"_std_{m}")
-        return F.when(is_finite(F.col(m)) & (std > 0), (F.col(m) - F.col(f"_mean_{m}")) / std)
+        spread = F.col(f"_mad_{m}") * F.lit(MAD_SCALE)
+        return F.when(is_finite(F.col(m)) & (spread > 0), (F.col(m) - F.col(f"_median_{m}")) / spread)
 
     scored = joined.select("layout", "partition", "offset", "beach", "event_time", "hour_of_day",
                            "baseline_readings", *[z(m).alias(f"z_{m}") for m in MEASURES])
@@ -83,11 +94,14 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
 
 
 def beach_daily_profiles(readings_b: DataFrame) -> DataFrame:
-    """Per beach, the mean over days of each day's mean temperature, turbidity and battery."""
+    """Per beach: mean and spread over days of each day's median temperature, turbidity and battery.
+
+    Daily medians keep single absurd readings from dominating a beach's profile.
+    """
     ok = readings_b.where((F.col("timestamp_status") == OK) & (F.col("beach_status") == OK))
     finite = [F.when((F.col(f"{m}_status") == OK) & is_finite(F.col(m)), F.col(m)).alias(m) for m in MEASURES]
     daily = ok.select("beach", F.to_date(F.col("timestamp")).alias("day"), *finite).groupBy("beach", "day").agg(
-        *[F.avg(m).alias(m) for m in MEASURES])
+        *[F.percentile_approx(m, 0.5, MEDIAN_ACCURACY).alias(m) for m in MEASURES])
     return daily.groupBy("beach").agg(
         F.count(F.lit(1)).alias("days"),
         *[F.avg(m).alias(f"mean_{m}") for m in MEASURES],
@@ -111,16 +125,21 @@ def beach_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     return model.transform(complete).select("beach", F.col("cluster").cast("int"), "days", *features)
 
 
-def battery_depletion(readings: DataFrame, service_level: float = 6.0) -> DataFrame:
+def battery_depletion(readings: DataFrame, service_level: float = 6.0,
+                      plausible: tuple[float, float] = (0.0, 100.0)) -> DataFrame:
     """When each beach's battery trend crosses ``service_level``.
 
-    A least-squares line of battery against time (days) per beach;
-    ``predicted_at`` is when the line reaches the service level, null when the
-    trend is flat or rising. ``current_level`` is the line's value at the
-    beach's latest reading.
+    A least-squares line of battery against time (days) per beach, fitted on
+    readings inside the ``plausible`` range of battery values (a reading of
+    1e9 is a sensor fault, not a charge); ``predicted_at`` is when the line
+    reaches the service level, null when the trend is flat or rising, and the
+    latest reading time when the line is already below. ``current_level`` is
+    the line's value at the beach's latest reading. The fit is a single
+    partial aggregate per beach.
     """
+    low, high = plausible
     ok = readings.where(F.col("beach").isNotNull() & F.col("event_time").isNotNull()
-                        & F.col("battery_life").isNotNull() & is_finite(F.col("battery_life")))
+                        & F.col("battery_life").between(low, high))
     day = F.unix_micros("event_time") / F.lit(86_400_000_000)
     fit = ok.withColumn("_day", day).groupBy("beach").agg(
         F.count(F.lit(1)).alias("readings"), F.max("event_time").alias("last_time"), F.max("_day").alias("_last_day"),
