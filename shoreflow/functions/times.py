@@ -24,26 +24,30 @@ def _int_or(text: Column, default: int) -> Column:
     return F.when(text == "", F.lit(default)).otherwise(text.cast("int"))
 
 
+def _timestamp_from_parts(parts: Column) -> Column:
+    """Timestamp from the eight ISO 8601 groups: year, month, day, hour, minute, second, fraction, zone."""
+    year = F.get(parts, 0).cast("int")
+    fraction = F.rpad(F.substring(F.get(parts, 6), 1, 6), 6, "0")
+    seconds = F.concat(_int_or(F.get(parts, 5), 0).cast("string"), F.lit("."), fraction).cast("decimal(8,6)")
+    zone_text = F.get(parts, 7)
+    zone = F.when(zone_text.isin("", "Z"), F.lit("UTC")).otherwise(F.concat(F.lit("GMT"), zone_text))
+    return F.when(year >= 1, F.try_make_timestamp(
+        year, _int_or(F.get(parts, 1), 1), _int_or(F.get(parts, 2), 1), _int_or(F.get(parts, 3), 0),
+        _int_or(F.get(parts, 4), 0), seconds, zone))
+
+
 def parse_iso8601(text: Column) -> Column:
     """TIMESTAMP for an ISO 8601 text; naive values are UTC, offsets are applied.
 
     Fractions beyond microseconds are truncated; anything outside the grammar
     or naming a date or time that does not exist gives null. The text is
-    matched once and its eight groups are read from one rewritten string.
+    matched once and rewritten once into its eight groups; the groups are
+    bound to a lambda variable (a one-element ``transform``) so the rewrite is
+    not repeated for every component.
     """
-    matches = text.rlike(ISO_8601_PATTERN)
-    parts = F.split(F.regexp_replace(text, ISO_8601_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1)
-    year = parts.getItem(0).cast("int")
-    month = _int_or(parts.getItem(1), 1)
-    day = _int_or(parts.getItem(2), 1)
-    hour = _int_or(parts.getItem(3), 0)
-    minute = _int_or(parts.getItem(4), 0)
-    whole_seconds = _int_or(parts.getItem(5), 0)
-    fraction = F.rpad(F.substring(parts.getItem(6), 1, 6), 6, "0")
-    seconds = F.concat(whole_seconds.cast("string"), F.lit("."), fraction).cast("decimal(8,6)")
-    zone_text = parts.getItem(7)
-    zone = F.when(zone_text.isin("", "Z"), F.lit("UTC")).otherwise(F.concat(F.lit("GMT"), zone_text))
-    return F.when(matches & (year >= 1), F.try_make_timestamp(year, month, day, hour, minute, seconds, zone))
+    parts = F.when(text.rlike(ISO_8601_PATTERN),
+                   F.split(F.regexp_replace(text, ISO_8601_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1))
+    return F.get(F.transform(F.array(parts), _timestamp_from_parts), 0)
 
 
 def truncate_to_millis(ts: Column) -> Column:

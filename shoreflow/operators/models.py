@@ -54,36 +54,34 @@ def temperature_forecast(readings_b: DataFrame, history_hours: int = 24) -> Data
 MEASURES = ("water_temperature", "turbidity", "battery_life")
 # Rank accuracy of the medians used as robust baselines.
 MEDIAN_ACCURACY = 10_000
-# Scale that makes the median absolute deviation estimate a standard deviation.
-MAD_SCALE = 1.4826
+# Interquartile range of a normal distribution, in standard deviations.
+IQR_TO_SIGMA = 1.349
 
 
 def anomaly_scores(readings: DataFrame) -> DataFrame:
     """Robust z-scores of each valid reading's measures against its beach and hour of day.
 
-    The baseline of a (beach, hour of day) is the median of each measure and
-    its median absolute deviation, so a few absurd values (a battery of 1e9)
-    neither shift the baseline nor hide other anomalies. ``score`` is the
-    root mean square of the available z-scores. Both baselines are partial
-    aggregates (quantile summaries of fixed size per group); the baseline
-    tables have at most 24 rows per beach and are joined back on
-    (beach, hour of day), which AQE broadcasts when small.
+    The baseline of a (beach, hour of day) is each measure's median, and its
+    spread the interquartile range scaled to a standard deviation (IQR /
+    1.349), so a few absurd values (a battery of 1e9) neither shift the
+    baseline nor hide other anomalies. ``score`` is the root mean square of
+    the available z-scores. The baseline is one partial aggregate (quantile
+    summaries of fixed size per group); the baseline table has at most 24 rows
+    per beach and is joined back on (beach, hour of day), broadcast by AQE
+    when small.
     """
     valid = readings.where(F.col("valid")).withColumn("hour_of_day", F.hour(F.col("event_time")))
     keys = ["beach", "hour_of_day"]
-    finite = {m: F.when(is_finite(F.col(m)), F.col(m)) for m in MEASURES}
-    medians = valid.groupBy(*keys).agg(
+    baselines = valid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("baseline_readings"),
-        *[F.percentile_approx(finite[m], 0.5, MEDIAN_ACCURACY).alias(f"_median_{m}") for m in MEASURES])
-    centred = valid.join(medians, keys)
-    deviations = centred.groupBy(*keys).agg(
-        *[F.percentile_approx(F.abs(finite[m] - F.col(f"_median_{m}")), 0.5, MEDIAN_ACCURACY).alias(f"_mad_{m}")
-          for m in MEASURES])
-    joined = centred.join(deviations, keys)
+        *[F.percentile_approx(F.when(is_finite(F.col(m)), F.col(m)), [0.25, 0.5, 0.75], MEDIAN_ACCURACY)
+          .alias(f"_q_{m}") for m in MEASURES])
+    joined = valid.join(baselines, keys)
 
     def z(m: str):
-        spread = F.col(f"_mad_{m}") * F.lit(MAD_SCALE)
-        return F.when(is_finite(F.col(m)) & (spread > 0), (F.col(m) - F.col(f"_median_{m}")) / spread)
+        quartiles = F.col(f"_q_{m}")
+        spread = (quartiles[2] - quartiles[0]) / F.lit(IQR_TO_SIGMA)
+        return F.when(is_finite(F.col(m)) & (spread > 0), (F.col(m) - quartiles[1]) / spread)
 
     scored = joined.select("layout", "partition", "offset", "beach", "event_time", "hour_of_day",
                            "baseline_readings", *[z(m).alias(f"z_{m}") for m in MEASURES])
@@ -115,7 +113,9 @@ def beach_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     features = [f"mean_{m}" for m in MEASURES] + [f"spread_{m}" for m in MEASURES]
-    complete = profiles.dropna(subset=features)
+    # One row per beach: materialize it once (a reliable checkpoint) so the
+    # scaler and the k-means iterations do not re-run the validation below it.
+    complete = profiles.dropna(subset=features).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -46,17 +46,18 @@ def test_anomaly_scores_match_brute_force_median_and_mad(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = {r.offset: r for r in models.anomaly_scores(spark.createDataFrame(rows, schema)).collect()}
 
-    def lower_median(values):
+    def quantile(values, q):
         ordered = sorted(values)
-        return ordered[math.ceil(0.5 * len(ordered)) - 1]
+        return ordered[max(math.ceil(q * len(ordered)) - 1, 0)]
 
     for hour in (3, 4):
         group = [r for r in rows if r[3].hour == hour]
         for k, name in ((5, "water_temperature"), (6, "turbidity"), (7, "battery_life")):
-            med = lower_median([r[k] for r in group])
-            mad = lower_median([abs(r[k] - med) for r in group])
+            values = [r[k] for r in group]
+            med = quantile(values, 0.5)
+            sigma = (quantile(values, 0.75) - quantile(values, 0.25)) / 1.349
             for r in group:
-                assert math.isclose(getattr(got[r[2]], f"z_{name}"), (r[k] - med) / (1.4826 * mad), rel_tol=1e-9)
+                assert math.isclose(getattr(got[r[2]], f"z_{name}"), (r[k] - med) / sigma, rel_tol=1e-9)
     assert max(got.values(), key=lambda r: abs(r.z_water_temperature)).offset == 7
 
 
