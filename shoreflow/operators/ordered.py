@@ -30,12 +30,17 @@ def running_max(df: DataFrame, group_cols: list[str], order_col: str, value: Col
     upper = Window.currentRow if inclusive else -1
     staged = df.withColumn("_block", block).withColumn("_value", value)
     in_block = Window.partitionBy(*group_cols, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
-    staged = staged.withColumn("_within", F.max("_value").over(in_block))
-    blocks = staged.groupBy(*group_cols, "_block").agg(F.max("_value").alias("_block_max"))
+    so_far = Window.partitionBy(*group_cols, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_within", F.max("_value").over(in_block)) \
+        .withColumn("_through", F.max("_value").over(so_far))
+    # Block maxima come from the windowed rows, which are already partitioned by
+    # (group, block): the aggregate adds no exchange, and both uses of the rows
+    # share one shuffle of the input.
+    blocks = staged.groupBy(*group_cols, "_block").agg(F.max("_through").alias("_block_max"))
     earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*group_cols, "_block", F.max("_block_max").over(earlier).alias("_before"))
     joined = staged.join(blocks, [*group_cols, "_block"], "inner")
-    return joined.withColumn(out_col, F.greatest("_within", "_before")).drop("_block", "_value", "_within", "_before")
+    return joined.withColumn(out_col, F.greatest("_within", "_before")).drop("_block", "_value", "_within", "_through", "_before")
 
 
 def hour_block(ts: Column) -> Column:

@@ -9,6 +9,7 @@ from shoreflow.functions.numbers import is_finite
 from shoreflow.functions.times import utc_date, utc_floor
 from shoreflow.operators.ordered import hour_block, running_max
 from shoreflow.operators.validate import OK
+from shoreflow.session import materialize
 
 ARRIVAL = ("broker_time", "partition", "offset")
 
@@ -87,9 +88,11 @@ def late_readings(readings_b: DataFrame, offsets_per_block: int = 1 << 16) -> Da
 
     The running maximum along offsets is computed per block of
     ``offsets_per_block`` offsets, so a busy partition is spread over many tasks.
+    The parsed (partition, offset, time) rows are checkpointed first, since
+    the two-level scan reads them twice.
     """
-    ok = readings_b.where(F.col("timestamp_status") == OK).select(
-        "partition", "offset", F.col("timestamp").alias("event_time"))
+    ok = materialize(readings_b.where(F.col("timestamp_status") == OK).select(
+        "partition", "offset", F.col("timestamp").alias("event_time")))
     scanned = running_max(ok, ["partition"], "offset", F.col("event_time"),
                           F.floor(F.col("offset") / F.lit(offsets_per_block)), inclusive=False,
                           out_col="max_prior_time")
@@ -100,8 +103,8 @@ def late_readings(readings_b: DataFrame, offsets_per_block: int = 1 << 16) -> Da
 
 def _previous_distinct_time(readings: DataFrame) -> DataFrame:
     """Distinct (beach, event_time) with the reading count and the previous distinct time."""
-    times = readings.where(F.col("beach").isNotNull() & F.col("event_time").isNotNull()) \
-        .groupBy("beach", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    times = materialize(readings.where(F.col("beach").isNotNull() & F.col("event_time").isNotNull())
+                        .groupBy("beach", "event_time").agg(F.count(F.lit(1)).alias("n")))
     return running_max(times, ["beach"], "event_time", F.col("event_time"), hour_block(F.col("event_time")),
                        inclusive=False, out_col="previous_time")
 

@@ -47,3 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """``df`` computed once and written to the checkpoint folder, with its lineage cut.
+
+    Used where a plan reads the same derived rows twice (a self-join over a
+    parsed feed): a reliable checkpoint on shared storage survives lost
+    executors, unlike a cache or a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
