@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tables up to this many rows are broadcast to the joins that use them.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``limit`` rows, else unchanged.
+
+    The count reads at most ``limit + 1`` rows. Above the limit the join is
+    planned as a shuffle join, which adaptive execution can still turn into a
+    broadcast from runtime sizes or split when a key is skewed.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoreflow.functions.numbers import parse_int32, parse_plain_decimal
 from shoreflow.functions.text import decode_utf8
+from shoreflow.operators.joins import broadcast_if_small
 
 ORDER_FIELDS = (
     "order_id", "order_product_name", "order_card_type", "order_amount", "order_datetime",
@@ -169,19 +170,24 @@ def website_order_share(orders: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("orders") / total)
 
 
+def split_place(place: Column) -> tuple[Column, Column]:
+    """``(city, country)`` from a ``city,country`` text; a missing part is null."""
+    return (F.nullif(F.split_part(place, F.lit(","), F.lit(1)), F.lit("")),
+            F.nullif(F.split_part(place, F.lit(","), F.lit(2)), F.lit("")))
+
+
 def encode_order_lines(orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame,
                        website: str = "www.example.com") -> DataFrame:
     """Warehouse orders rendered as order-feed CSV lines (``seq, line``).
 
-    Nation and region are dimension tables of a fixed, tiny size (one row per
-    nation and region), so they are broadcast; customer joins orders by a
-    shuffle on the customer key.
+    Nation and region are small dimension tables; they are broadcast after a
+    row-count check. Customer joins orders by a shuffle on the customer key.
     """
+    places = nation.select("n_nationkey", "n_regionkey", "n_name").join(
+        broadcast_if_small(region.select("r_regionkey", "r_name")), F.col("n_regionkey") == F.col("r_regionkey"))
     placed = (orders.select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate")
               .join(customer.select("c_custkey", "c_nationkey", "c_mktsegment"), F.col("o_custkey") == F.col("c_custkey"))
-              .join(F.broadcast(nation.select("n_nationkey", "n_regionkey", "n_name")),
-                    F.col("c_nationkey") == F.col("n_nationkey"))
-              .join(F.broadcast(region.select("r_regionkey", "r_name")), F.col("n_regionkey") == F.col("r_regionkey")))
+              .join(broadcast_if_small(places), F.col("c_nationkey") == F.col("n_nationkey")))
     fields = F.struct(
         F.col("o_orderkey").cast("string"), F.col("c_mktsegment"), F.col("o_orderstatus"),
         F.bround(F.col("o_totalprice").cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string"),

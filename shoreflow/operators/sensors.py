@@ -148,6 +148,35 @@ def relayout_lines(readings_b: DataFrame) -> DataFrame:
     return readings_b.where(finite).select("partition", "offset", line.alias("line"))
 
 
+def encode_sensor_lines(readings: DataFrame, layout: str = "A") -> DataFrame:
+    """Readings (beach, event_time, measures, measurement_id) rendered as sensor lines.
+
+    The timestamp is written as UTC ``yyyy-MM-dd'T'HH:mm:ss.SSSSSS``, measures
+    as plain decimals with two fraction digits (rounded half to even), the id
+    as a plain integer; a missing value is written as ``Error`` so later
+    fields keep their positions. ``layout`` chooses the field order.
+    """
+    def two_decimals(c: str) -> Column:
+        return F.bround(F.col(c).cast("string").cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string")
+
+    def or_error(c: Column) -> Column:
+        return F.coalesce(c, F.lit(ERROR))
+
+    fields = {
+        "timestamp": F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                                                      F.col("event_time").cast("timestamp_ntz")),
+                                   "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+        "beach": F.col("beach"),
+        "water_temperature": two_decimals("water_temperature"),
+        "turbidity": two_decimals("turbidity"),
+        "battery_life": two_decimals("battery_life"),
+        "measurement_id": F.col("measurement_id").cast("string"),
+    }
+    spec = LAYOUT_A if layout == "A" else LAYOUT_B
+    ordered = [or_error(fields[f.name]) for f in sorted(spec, key=lambda f: f.position)]
+    return readings.withColumn("line", F.concat_ws(" ", *ordered))
+
+
 def duplicate_measurement_ids(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
     """Measurement ids used by more than one reading, with reading and beach counts."""
     cols = ["measurement_id", "beach"]

@@ -131,3 +131,23 @@ def test_validation_keeps_row_count(spark):
     frame = topic_frame(spark, lines)
     assert validate_layout_a(frame).count() == 52
     assert validate_layout_b(frame).count() == 52
+
+
+def test_encoded_lines_validate_back(spark):
+    from datetime import datetime
+
+    from shoreflow.operators.sensors import encode_sensor_lines
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    readings = spark.createDataFrame(
+        [("North", datetime(2026, 5, 1, 10, 0, 0, 120000), 21.005, 5000.0, 2.675, 42),
+         ("South", datetime(2026, 5, 1, 11, 0, 0), -9.999, 0.0, None, 7)],
+        "beach STRING, event_time TIMESTAMP, water_temperature DOUBLE, turbidity DOUBLE, battery_life DOUBLE, "
+        "measurement_id BIGINT")
+    for layout, validate in (("A", validate_layout_a), ("B", validate_layout_b)):
+        lines = [r.line for r in encode_sensor_lines(readings, layout).orderBy("measurement_id").collect()]
+        rows = validate(topic_frame(spark, lines)).orderBy("offset").collect()
+        assert [r.measurement_id for r in rows] == [7, 42]
+        assert rows[1].water_temperature == 21.0 and rows[1].battery_life == 2.68 and rows[1].beach == "North"
+        assert rows[0].battery_life_status == ERR and rows[0].water_temperature == -10.0
+    assert lines[1].startswith("2026-05-01T10:00:00.120000")
