@@ -107,30 +107,34 @@ def _doc_id(partition, offset):
 
 def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFrame, store_path: str,
                      output_path: str, clean_topic: Topic, checkpoint: str, trigger: dict | None = None,
-                     max_per_trigger: int | None = None) -> StreamingQuery:
+                     max_per_trigger: int | None = None, keys_path: str | None = None) -> StreamingQuery:
     """Store and publish only the first layout B reading of each timestamp not yet stored.
 
-    Per micro-batch: validate, drop readings whose timestamp key is already in
-    the store (``existing_store`` plus documents this job appended in earlier
-    batches), keep the first arrival per key, then write the kept rows,
-    append them to the store as documents and publish them to the clean
-    topic. All three writes are batch-versioned, and the store view used for
-    the anti-join leaves out the batch being written, so a replayed batch
-    reproduces the same output instead of finding its own documents.
+    The keys of ``existing_store`` are parsed once into a key table
+    (``keys_path``, default ``<store_path>_keys``) when the job first starts. Per micro-batch: validate, anti-join the readings
+    with the key table (keys of the existing store plus keys this job stored
+    in earlier batches), keep the first arrival per key, then write the kept
+    rows, their keys, their store documents and their clean-topic messages.
+    Every write is batch-versioned and the key view leaves out the batch
+    being written, so a replayed batch reproduces the same output instead of
+    finding its own documents. No batch re-parses stored documents.
     """
+    keys_path = keys_path or f"{store_path.rstrip('/')}_keys"
+    if latest_batch(spark, keys_path) is None:
+        write_batch(documents.key_table(documents.store_keys(existing_store)), keys_path, -1)
     stream = read_topic_stream(spark, source, starting_offsets="earliest", max_per_trigger=max_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         readings = sensors.validate_layout_b(batch, keep_arrival=True)
-        store = existing_store.select("_id", "doc")
-        appended = read_batches(session, store_path, schema="_id STRING, doc STRING, batch_id INT",
-                                before=batch_id)
-        if appended is not None:
-            store = store.unionByName(appended.select("_id", "doc"))
-        firsts = documents.first_per_timestamp(documents.unseen_timestamps(readings, store))
+        keys = read_batches(session, keys_path, schema="ts_ms BIGINT, is_error BOOLEAN, batch_id INT",
+                            before=batch_id)
+        firsts = documents.first_per_timestamp(documents.unseen_keys(readings, keys))
         write_batch(firsts, output_path, batch_id)
         kept = session.read.parquet(batch_path(output_path, batch_id))
+        new_keys = kept.select(F.unix_millis("timestamp").alias("ts_ms"),
+                               (F.col("timestamp_status") != OK).alias("is_error"))
+        write_batch(documents.key_table(new_keys), keys_path, batch_id)
         docs = kept.select(_doc_id(F.col("partition"), F.col("offset")).alias("_id"),
                            documents.clean_document(kept).alias("doc"))
         write_batch(docs, store_path, batch_id)
