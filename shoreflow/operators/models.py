@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoreflow.functions.numbers import is_finite
 from shoreflow.functions.times import utc_floor
 from shoreflow.operators.validate import OK
+from shoreflow.session import materialize
 
 HOUR_MICROS = 3_600_000_000
 
@@ -70,7 +71,11 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
     per beach and is joined back on (beach, hour of day), broadcast by AQE
     when small.
     """
-    valid = readings.where(F.col("valid")).withColumn("hour_of_day", F.hour(F.col("event_time")))
+    # The valid readings feed both the baseline and the scoring join: parse the
+    # feeds once and keep the rows in the checkpoint folder.
+    valid = materialize(readings.where(F.col("valid")).select(
+        "layout", "partition", "offset", "beach", "event_time", *MEASURES,
+        F.hour(F.col("event_time")).alias("hour_of_day")))
     keys = ["beach", "hour_of_day"]
     baselines = valid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("baseline_readings"),

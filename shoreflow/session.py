@@ -32,13 +32,16 @@ def build_session(master: str | None = None, app_name: str = "shoreflow", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run or a test), a fresh local folder
-    is created and registered; on a cluster the setting must point to shared
-    storage, since executors can be lost at any time.
+    On a cluster the setting must point to shared storage, since executors
+    can be lost at any time; a missing setting is an error there. Only a
+    local session without one (a laptop run or a test) gets a fresh local
+    folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoreflow-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
