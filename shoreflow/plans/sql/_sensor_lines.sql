@@ -1,8 +1,5 @@
 sensor_lines AS (
-  SELECT "topic", "partition", "offset", "timestamp" AS broker_time,
-         coalesce(try(decode("value")), replace(decode("value", 'replace'), '?', '�')) AS text
-  FROM (SELECT * FROM sensor_feed_a UNION ALL SELECT * FROM sensor_feed_b)
-  WHERE "value" IS NOT NULL AND "value" <> 'Error in Connection'::BLOB
+  SELECT "topic", "partition", "offset", broker_time, text FROM sensor_source
 ),
 sensor_tokens AS (
   SELECT *, regexp_extract_all(text, '[^\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+') AS tok

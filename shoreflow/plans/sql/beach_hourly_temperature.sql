@@ -1,4 +1,5 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 SELECT beach, date_trunc('hour', event_time) AS hour_start, count(*) AS readings,
        avg(water_temperature) AS avg_temperature, min(water_temperature) AS min_temperature,

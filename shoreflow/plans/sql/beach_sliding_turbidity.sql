@@ -1,4 +1,5 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 , ok AS (
   SELECT beach, event_time, turbidity FROM readings

@@ -1,4 +1,5 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 , b AS (SELECT *, date_trunc('millisecond', event_time) AS k FROM readings WHERE layout = 'B'),
 ranked AS (

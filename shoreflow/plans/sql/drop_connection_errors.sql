@@ -1,3 +1,4 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 SELECT "topic", "partition", "offset", text FROM sensor_lines

@@ -1,4 +1,5 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 , lags AS (
   SELECT beach, (epoch_us(broker_time::TIMESTAMP) - epoch_us(event_time)) / 1e6 AS lag

@@ -1,4 +1,5 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 , ok AS (SELECT "partition", "offset", event_time FROM readings WHERE layout = 'B' AND timestamp_status = 'ok'),
 scanned AS (

@@ -1,4 +1,5 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 , ranked AS (
   SELECT *, row_number() OVER (ORDER BY broker_time, "partition", "offset") AS rank FROM readings WHERE layout = 'A'

@@ -1,4 +1,5 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 SELECT "partition", "offset",
        strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f') || ' ' || beach || ' '

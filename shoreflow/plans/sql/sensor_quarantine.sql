@@ -1,4 +1,5 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 SELECT "partition", "offset", raw_data,
        list_filter([

@@ -1,4 +1,5 @@
 WITH
+-- include: sensor_feeds
 -- include: sensor_lines
 SELECT "partition", "offset", raw_data, event_time AS "timestamp", timestamp_status,
        beach, beach_status, water_temperature, water_temperature_status, turbidity, turbidity_status,

@@ -136,3 +136,21 @@ def test_clean_job_publishes_once_per_message(spark, tmp_path):
     expected = sensors.validate_layout_b(read_feed(spark, data_dir("sf0.001"), "sensor_feed_b")).count()
     assert published.count() == expected
     assert published.select("headers").distinct().count() == expected
+
+
+def test_beach_status_upsert_equals_latest_per_beach(spark, tmp_path):
+    from shoreflow.operators.timeseries import latest_reading_per_beach
+
+    staged, topic_dir = _stage(spark, tmp_path, "sensor_feed_b")
+    topic = Topic.parquet(topic_dir)
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _feed_files(staged, topic_dir, [0, 1])
+    _run(jobs.beach_status_upsert(spark, topic, table, ckpt, trigger=ONCE, max_per_trigger=1))
+    _feed_files(staged, topic_dir, [2, 3])
+    _run(jobs.beach_status_upsert(spark, topic, table, ckpt, trigger=ONCE, max_per_trigger=1))
+    columns = ["beach", "event_time", "water_temperature", "turbidity", "battery_life", "partition", "offset"]
+    got = spark.read.parquet(batch_path(table, latest_batch(spark, table))).select(*columns)
+    want = latest_reading_per_beach(sensors.validate_layout_b(
+        read_feed(spark, data_dir("sf0.001"), "sensor_feed_b"), keep_arrival=True)).select(*columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
