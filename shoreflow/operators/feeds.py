@@ -13,9 +13,12 @@ from shoreflow.sources.topics import TOPIC_COLUMNS
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """Payloads delivered more than once on a topic, with the first-arrived copy.
 
-    Grouping is on the payload bytes; ``count`` and ``min_by`` both aggregate
-    partially, so a payload repeated millions of times (the poller sentinel)
-    is combined per task before the exchange.
+    Grouping is on the payload bytes, with ``count`` and ``min_by`` as partial
+    aggregates: each payload crosses the network at most once per task, and a
+    payload repeated millions of times (the poller sentinel) is combined per
+    task first. A digest-first plan would need a second pass that shuffles
+    the payloads again once the candidate set is too large to broadcast, so
+    this single exchange is the cheapest exact plan.
     """
     arrival = F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
     first = F.struct(F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"))
