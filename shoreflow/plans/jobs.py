@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoreflow.operators import sensors
 from shoreflow.operators.documents import DECODED_COLUMNS
 from shoreflow.operators.orders import ORDER_COLUMNS
 from shoreflow.operators.routing import KEYWORD_HITS
@@ -22,7 +21,7 @@ from shoreflow.operators.sensors import LAYOUT_A_COLUMNS, LAYOUT_B_COLUMNS
 from shoreflow.session import run_folder
 from shoreflow.sinks import tables as table_sinks
 from shoreflow.sinks.topics import header_value, read_published
-from shoreflow.sources.tables import FEEDS, feed_topic, read_feed, read_table
+from shoreflow.sources.tables import FEEDS, feed_topic, read_table
 from shoreflow.sources.topics import Topic
 from shoreflow.streaming import jobs
 
@@ -81,7 +80,7 @@ def order_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running order totals per country and city; returns each group's last emitted total."""
     run = run_folder(spark, "order_totals_job")
     run_to_end(jobs.order_totals_job(spark, feed_topic(base_dir, "order_feed"), f"{run}/checkpoint",
-                                     updates_path=f"{run}/updates", console=False, trigger=ONCE))
+                                     updates_path=f"{run}/updates", console=True, trigger=ONCE))
     return jobs.latest_group_totals(spark, f"{run}/updates")
 
 
@@ -105,8 +104,7 @@ def word_routing_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the Parquet archive of validated layout A readings by replaying the whole topic."""
     run = run_folder(spark, "sensor_archive_job")
-    readings = sensors.validate_layout_a(read_feed(spark, base_dir, "sensor_feed_a"))
-    table_sinks.write_parquet(readings, f"{run}/archive", mode="overwrite")
+    jobs.sensor_archive_job(spark, feed_topic(base_dir, "sensor_feed_a"), f"{run}/archive")
     return spark.read.parquet(f"{run}/archive").select(*LAYOUT_A_COLUMNS)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoreflow.operators import orders as O
-from shoreflow.sources.tables import read_feed, read_table
+from shoreflow.sources.tables import feed_topic, read_feed, read_table
+from shoreflow.session import run_folder
+from shoreflow.streaming.quarantine import order_quarantine_job
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,8 +25,10 @@ def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order lines that do not parse cleanly, with reasons."""
-    return O.order_quarantine(read_feed(spark, base_dir, "order_feed"))
+    """Write order lines that do not parse cleanly, with reasons, to a quarantine table; returns it."""
+    run = run_folder(spark, "order_parse_quarantine")
+    order_quarantine_job(spark, feed_topic(base_dir, "order_feed"), f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 def order_totals_by_product(spark: SparkSession, base_dir: str) -> DataFrame:

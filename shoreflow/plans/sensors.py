@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from shoreflow.operators import documents, sensors, timeseries
 from shoreflow.operators.sensors import LAYOUT_A_COLUMNS, LAYOUT_B_COLUMNS
-from shoreflow.sources.tables import read_feed, read_table
+from shoreflow.sources.tables import feed_topic, read_feed, read_table
+from shoreflow.session import run_folder
+from shoreflow.streaming.quarantine import sensor_quarantine_job
 
 
 def _feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -63,9 +65,10 @@ def beach_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Layout B readings with any non-ok field, with reasons (the quarantine side of the split)."""
-    _, quarantined = sensors.split_quarantine(readings_b(spark, base_dir))
-    return quarantined
+    """Split layout B readings into a clean table and a quarantine table; returns the quarantine."""
+    run = run_folder(spark, "sensor_quarantine")
+    sensor_quarantine_job(spark, feed_topic(base_dir, "sensor_feed_b"), f"{run}/clean", f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 def relayout_sensor_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ Exactly-once output comes from one of two mechanisms:
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from shoreflow.sinks.tables import batch_path, latest_batch, path_exists, read_b
 from shoreflow.sinks.topics import as_messages, lineage_headers, stream_messages, write_messages
 from shoreflow.sources.topics import Topic, read_topic_stream
 
+_log = logging.getLogger(__name__)
+
 CLEAN_TOPIC = "CleanSensorData"
 ORDER_TRIGGER = {"processingTime": "5 seconds"}
 WORD_TRIGGER = {"processingTime": "60 seconds"}
@@ -57,6 +60,17 @@ def sensor_table_job(spark: SparkSession, source: Topic, table_path: str, checkp
     return _start(_file_sink(readings, table_path, checkpoint), trigger, None)
 
 
+def sensor_archive_job(spark: SparkSession, source: Topic, archive_path: str) -> None:
+    """Replay the whole layout A topic and overwrite the Parquet archive with its validated readings.
+
+    A batch job: rerunning it gives the same archive, whatever it held before.
+    """
+    from shoreflow.sinks.tables import write_parquet
+    from shoreflow.sources.topics import read_topic
+
+    write_parquet(sensors.validate_layout_a(read_topic(spark, source)), archive_path, mode="overwrite")
+
+
 def sensor_clean_job(spark: SparkSession, source: Topic, clean_topic: Topic, checkpoint: str,
                      trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
     """Replay the layout B topic and publish each validated line as a clean JSON document."""
@@ -261,14 +275,47 @@ def latest_group_totals(spark: SparkSession, updates_path: str) -> DataFrame:
     return last
 
 
+class RecordCountReporter:
+    """Logs the ``records`` metric a query observes, once per micro-batch: ``Number of records: n``."""
+
+    def __init__(self, metric: str = "records_per_batch"):
+        self.metric = metric
+
+    def listener(self):
+        from pyspark.sql.streaming import StreamingQueryListener
+
+        metric = self.metric
+
+        class _Listener(StreamingQueryListener):
+            def onQueryStarted(self, event):
+                pass
+
+            def onQueryProgress(self, event):
+                observed = event.progress.observedMetrics.get(metric)
+                if observed is not None:
+                    _log.info("batch %s: Number of records: %s", event.progress.batchId, observed["records"])
+
+            def onQueryIdle(self, event):
+                pass
+
+            def onQueryTerminated(self, event):
+                pass
+
+        return _Listener()
+
+
 def word_routing_job(spark: SparkSession, source: Topic, dictionary: DataFrame, out_topic: Topic, checkpoint: str,
-                     trigger: dict | None = WORD_TRIGGER, max_per_trigger: int | None = None) -> StreamingQuery:
+                     trigger: dict | None = WORD_TRIGGER, max_per_trigger: int | None = None,
+                     report_counts: bool = False) -> StreamingQuery:
     """Route word events to a keyword-hit topic and a topic-mention topic, counting records per batch.
 
     Each output row is published to the topic named in its ``out_topic``
-    column. The number of parsed events of every micro-batch is reported as
-    the observed metric ``records`` in the query's progress.
+    column. The number of parsed events of every micro-batch is the observed
+    metric ``records_per_batch.records`` in the query's progress; with
+    ``report_counts`` a listener also logs it for every batch.
     """
+    if report_counts:
+        spark.streams.addListener(RecordCountReporter().listener())
     stream = read_topic_stream(spark, source, max_per_trigger=max_per_trigger)
     parsed = routing.parse_events(stream)
     observed = parsed.observe("records_per_batch", F.count_if(F.col("is_object")).alias("records"))

@@ -32,3 +32,16 @@ def test_dictionary_joins_are_broadcast(spark):
             assert "BroadcastHashJoin" in _plan(query(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_quarantine_split_covers_every_row(spark, tmp_path):
+    from shoreflow.plans.sensors import readings_b
+    from shoreflow.sources.tables import feed_topic
+    from shoreflow.streaming.quarantine import sensor_quarantine_job
+
+    base = data_dir("sf0.001")
+    sensor_quarantine_job(spark, feed_topic(base, "sensor_feed_b"), str(tmp_path / "clean"), str(tmp_path / "q"))
+    clean, quarantined = spark.read.parquet(str(tmp_path / "clean")), spark.read.parquet(str(tmp_path / "q"))
+    assert clean.count() + quarantined.count() == readings_b(spark, base).count()
+    assert clean.join(quarantined, ["partition", "offset"]).count() == 0
+    assert clean.where("water_temperature_status != 'ok'").count() == 0
