@@ -43,6 +43,25 @@ def offset_gaps(messages: DataFrame, offsets_per_block: int = 1 << 20) -> DataFr
                        (F.col("offset") - F.col("previous") - 1).alias("missing"))
 
 
+def feed_health(messages: DataFrame) -> DataFrame:
+    """Per topic: message count, null and invalid-UTF-8 payloads, poller sentinels, partitions, and spans.
+
+    One partial + final aggregate over the message metadata and payload bytes;
+    no payload is shuffled.
+    """
+    from shoreflow.functions.text import is_connection_error, is_valid_utf8
+
+    return messages.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(~is_valid_utf8(F.col("value"))).alias("invalid_utf8"),
+        F.count_if(is_connection_error(F.col("value"))).alias("sentinels"),
+        F.count_distinct("partition").alias("partitions"),
+        F.min("timestamp").alias("first_broker_time"),
+        F.max("timestamp").alias("last_broker_time"),
+        (F.max("offset") - F.min("offset") + 1).alias("offset_span"))
+
+
 def with_broker_date(messages: DataFrame) -> DataFrame:
     """Raw messages, columns unchanged, plus ``broker_date``: the UTC date of the broker time."""
     return messages.select(*TOPIC_COLUMNS, utc_date(F.col("timestamp")).alias("broker_date"))

@@ -24,6 +24,11 @@ def repeated_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.repeated_payloads(all_feeds(spark, base_dir))
 
 
+def feed_health_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: messages, null and invalid-UTF-8 payloads, sentinels, partitions and spans."""
+    return feeds.feed_health(all_feeds(spark, base_dir))
+
+
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing offset ranges in each partition of each feed."""
     return feeds.offset_gaps(all_feeds(spark, base_dir))
