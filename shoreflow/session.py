@@ -8,13 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (reading times are instants and
-# wall-clock conversions name their zone), adaptive execution for runtime
-# re-planning of joins, partition counts and skewed partitions.
+# wall-clock conversions name their zone); adaptive execution for runtime
+# re-planning of joins, partition counts and skewed partitions; streaming state
+# in RocksDB with changelog checkpoints, so large state (deduplication keys,
+# running totals) lives off-heap and only changes are written per batch.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
