@@ -33,23 +33,40 @@ def temperature_forecast(readings_b: DataFrame, history_hours: int = 24) -> Data
 
     The trend is fitted on the last ``history_hours`` hours that have
     readings (``regr_slope``/``regr_intercept``); a beach with a single hour
-    is forecast flat at that hour's mean.
+    is forecast flat at that hour's mean. ``holdout_error`` is the absolute
+    error of the same method forecasting the latest hour from the hours
+    before it, and ``naive_holdout_error`` that of repeating the previous
+    hour, so each beach's forecast carries its own accuracy check.
     """
     hourly = hourly_means(readings_b)
     recent = hourly.withColumn("_age", F.row_number().over(
-        Window.partitionBy("beach").orderBy(F.col("hour_index").desc()))).where(F.col("_age") <= history_hours)
+        Window.partitionBy("beach").orderBy(F.col("hour_index").desc()))).where(F.col("_age") <= history_hours + 1)
+    current = F.col("_age") <= history_hours
+    # The same fit without the latest hour, to measure error on a held-out hour.
+    earlier = F.col("_age") > 1
+
+    def only(condition, column: str):
+        return F.when(condition, F.col(column))
+
     fit = recent.groupBy("beach").agg(
         F.max("hour_index").alias("last_index"), F.max("hour_start").alias("last_hour"),
-        F.count(F.lit(1)).alias("hours_used"),
-        F.regr_slope("mean_temperature", "hour_index").alias("slope_per_hour"),
-        F.regr_intercept("mean_temperature", "hour_index").alias("intercept"),
-        F.max_by("mean_temperature", "hour_index").alias("last_mean"))
+        F.count(only(current, "hour_index")).alias("hours_used"),
+        F.regr_slope(only(current, "mean_temperature"), only(current, "hour_index")).alias("slope_per_hour"),
+        F.regr_intercept(only(current, "mean_temperature"), only(current, "hour_index")).alias("intercept"),
+        F.max_by("mean_temperature", "hour_index").alias("last_mean"),
+        F.regr_slope(only(earlier, "mean_temperature"), only(earlier, "hour_index")).alias("_held_slope"),
+        F.regr_intercept(only(earlier, "mean_temperature"), only(earlier, "hour_index")).alias("_held_intercept"),
+        F.max_by(only(earlier, "mean_temperature"), only(earlier, "hour_index")).alias("_previous_mean"))
     predicted = F.coalesce(F.col("intercept") + F.col("slope_per_hour") * (F.col("last_index") + 1),
                            F.col("last_mean"))
+    held_out = F.coalesce(F.col("_held_intercept") + F.col("_held_slope") * F.col("last_index"),
+                          F.col("_previous_mean"))
     return fit.select(
         "beach", "last_hour", (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
         "hours_used", "last_mean", F.coalesce(F.col("slope_per_hour"), F.lit(0.0)).alias("slope_per_hour"),
-        predicted.alias("forecast_temperature"))
+        predicted.alias("forecast_temperature"),
+        F.abs(held_out - F.col("last_mean")).alias("holdout_error"),
+        F.abs(F.col("_previous_mean") - F.col("last_mean")).alias("naive_holdout_error"))
 
 
 MEASURES = ("water_temperature", "turbidity", "battery_life")

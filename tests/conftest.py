@@ -1,8 +1,14 @@
 import os
 import sys
+import time
 
 import pytest
 
+# Collected timestamps are converted with the Python process's local zone;
+# pin it so expected values do not depend on the machine.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 

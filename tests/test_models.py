@@ -31,7 +31,9 @@ def test_forecast_matches_least_squares_on_recent_hours(spark):
     slope, intercept = np.polyfit(hours, means, 1)
     assert math.isclose(out["north"].forecast_temperature, slope * 30 + intercept, rel_tol=1e-9)
     assert out["north"].hours_used == 24
+    assert out["north"].holdout_error < 1e-9 and math.isclose(out["north"].naive_holdout_error, 0.5)
     assert out["south"].forecast_temperature == 7.0 and out["south"].slope_per_hour == 0.0
+    assert out["south"].holdout_error is None
 
 
 def test_anomaly_scores_match_brute_force_median_and_mad(spark):
