@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoreflow.functions.numbers import is_finite
 from shoreflow.functions.text import decode_utf8, is_connection_error, is_valid_utf8
-from shoreflow.functions.times import parse_iso8601
+from shoreflow.functions.times import parse_iso8601, truncate_to_millis, utc_floor
 from shoreflow.operators.validate import (
     ERROR,
     FIELDS,
@@ -191,8 +191,6 @@ def duplicate_measurement_ids(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame
 
 def timestamp_collisions(readings_b: DataFrame) -> DataFrame:
     """Millisecond timestamps (null for Error) reported by more than one distinct beach."""
-    from shoreflow.functions.times import truncate_to_millis
-
     keyed = readings_b.where(F.col("beach").isNotNull()).select(
         truncate_to_millis(F.col("timestamp")).alias("ts"), "beach")
     per_pair = keyed.groupBy("ts", "beach").agg(F.count(F.lit(1)).alias("n"))
@@ -211,8 +209,6 @@ def ingest_lag_by_beach(readings_b: DataFrame) -> DataFrame:
 
 def connection_error_rate(messages: DataFrame) -> DataFrame:
     """Per topic and UTC broker hour: messages, sentinel messages and their share."""
-    from shoreflow.functions.times import utc_floor
-
     hourly = messages.select("topic", utc_floor(F.col("timestamp"), 3600).alias("hour"),
                              is_connection_error(F.col("value")).alias("is_sentinel"))
     return hourly.groupBy("topic", "hour").agg(

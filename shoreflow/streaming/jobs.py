@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoreflow.operators import documents, feeds, orders, routing, sensors
-from shoreflow.operators.sensors import LAYOUT_A_COLUMNS, LAYOUT_B_COLUMNS
 from shoreflow.operators.validate import OK
-from shoreflow.sinks.tables import batch_path, latest_batch, path_exists, read_batches, write_batch
+from shoreflow.functions.times import utc_date
+from shoreflow.operators.timeseries import ARRIVAL
+from shoreflow.sinks.tables import batch_path, latest_batch, read_batches, write_batch, write_parquet
 from shoreflow.sinks.topics import as_messages, lineage_headers, stream_messages, write_messages
-from shoreflow.sources.topics import Topic, read_topic_stream
+from shoreflow.sources.topics import Topic, read_topic, read_topic_stream
 
 _log = logging.getLogger(__name__)
 
@@ -65,9 +66,6 @@ def sensor_archive_job(spark: SparkSession, source: Topic, archive_path: str) ->
 
     A batch job: rerunning it gives the same archive, whatever it held before.
     """
-    from shoreflow.sinks.tables import write_parquet
-    from shoreflow.sources.topics import read_topic
-
     write_parquet(sensors.validate_layout_a(read_topic(spark, source)), archive_path, mode="overwrite")
 
 
@@ -84,8 +82,6 @@ def sensor_clean_job(spark: SparkSession, source: Topic, clean_topic: Topic, che
 def clean_topic_to_table(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
                          trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
     """Land decoded clean documents in a Parquet table partitioned by the UTC date of the reading."""
-    from shoreflow.functions.times import utc_date
-
     stream = read_topic_stream(spark, source, max_per_trigger=max_per_trigger)
     decoded = documents.decode_clean_json(stream).select(*documents.DECODED_COLUMNS)
     dated = decoded.withColumn("ts_date", utc_date(F.col("ts")))
@@ -193,8 +189,6 @@ def temperature_series_job(spark: SparkSession, source: Topic, snapshot_path: st
     top ``n`` (a take-ordered, ``n`` rows per task) and merges it with the
     previous snapshot, written under the batch id.
     """
-    from shoreflow.operators.timeseries import ARRIVAL
-
     stream = read_topic_stream(spark, source, max_per_trigger=max_per_trigger)
     points = documents.decode_clean_json(stream).where(F.col("ts").isNotNull()).select(
         "partition", "offset", *ARRIVAL[:1], F.col("local_time").alias("x"), F.col("water_temperature").alias("y"))
