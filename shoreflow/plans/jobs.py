@@ -10,6 +10,8 @@ trigger.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from shoreflow.streaming import jobs
 from shoreflow.streaming.publish import bulk_publish as publish
 
 ONCE = {"availableNow": True}
+_log = logging.getLogger(__name__)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -90,8 +93,11 @@ def word_routing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route word events to the keyword-hit and topic-mention topics; returns what was published."""
     run = run_folder(spark, "word_routing_job")
     out = Topic.parquet(f"{run}/routed", name="routed")
-    run_to_end(jobs.word_routing_job(spark, feed_topic(base_dir, "word_feed"), read_table(spark, base_dir, "topic_keywords"),
-                                     out, f"{run}/checkpoint", trigger=ONCE))
+    query = jobs.word_routing_job(spark, feed_topic(base_dir, "word_feed"), read_table(spark, base_dir, "topic_keywords"),
+                                  out, f"{run}/checkpoint", trigger=ONCE)
+    run_to_end(query)
+    for batch_id, records in jobs.records_per_batch(query):
+        _log.info("batch %s: Number of records: %s", batch_id, records)
     published = read_published(spark, out)
     body = F.from_json(F.col("value").cast("string"), "source STRING, word STRING, topics ARRAY<STRING>, topic STRING")
     hit = F.col("topic") == KEYWORD_HITS

@@ -298,6 +298,16 @@ class RecordCountReporter:
         return _Listener()
 
 
+def records_per_batch(query: StreamingQuery) -> list[tuple[int, int]]:
+    """``(batch id, parsed events)`` for the recent micro-batches of a :func:`word_routing_job` query."""
+    counts = []
+    for progress in query.recentProgress:
+        observed = (progress.get("observedMetrics") or {}).get("records_per_batch")
+        if observed is not None:
+            counts.append((progress["batchId"], int(observed["records"])))
+    return counts
+
+
 def word_routing_job(spark: SparkSession, source: Topic, dictionary: DataFrame, out_topic: Topic, checkpoint: str,
                      trigger: dict | None = WORD_TRIGGER, max_per_trigger: int | None = None,
                      report_counts: bool = False) -> StreamingQuery:

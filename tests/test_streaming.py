@@ -154,3 +154,20 @@ def test_beach_status_upsert_equals_latest_per_beach(spark, tmp_path):
         read_feed(spark, data_dir("sf0.001"), "sensor_feed_b"), keep_arrival=True)).select(*columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_word_routing_reports_records_per_batch(spark, tmp_path):
+    from shoreflow.operators.routing import parse_events
+
+    staged, topic_dir = _stage(spark, tmp_path, "word_feed")
+    topic = Topic.parquet(topic_dir)
+    _feed_files(staged, topic_dir, [0, 1, 2, 3])
+    dictionary = read_table(spark, data_dir("sf0.001"), "topic_keywords")
+    out = Topic.parquet(str(tmp_path / "routed"), name="routed")
+    query = jobs.word_routing_job(spark, topic, dictionary, out, str(tmp_path / "ckpt"), trigger=ONCE,
+                                  max_per_trigger=1)
+    _run(query)
+    counts = jobs.records_per_batch(query)
+    assert len(counts) == 4
+    parsed = parse_events(read_feed(spark, data_dir("sf0.001"), "word_feed")).where("is_object").count()
+    assert sum(n for _, n in counts) == parsed
