@@ -151,3 +151,55 @@ def test_encoded_lines_validate_back(spark):
         assert rows[1].water_temperature == 21.0 and rows[1].battery_life == 2.68 and rows[1].beach == "North"
         assert rows[0].battery_life_status == ERR and rows[0].water_temperature == -10.0
     assert lines[1].startswith("2026-05-01T10:00:00.120000")
+
+
+def _python_fields(text, layout):
+    """The validation rules stated in plain Python: str.split tokens, float, int and datetime."""
+    from test_properties import python_int64, python_iso, python_measure
+
+    toks = text.split()
+
+    def tok(i):
+        return toks[i] if i < len(toks) else None
+
+    if layout == "A":
+        ts, beach, temp, turb, batt, ident = (tok(i) for i in range(6))
+        temp = temp.replace("Beach", "") if temp is not None else None
+        timestamp = (ts, OK if ts is not None else ERR)
+    else:
+        ts, temp, turb, batt, beach, ident = (tok(i) for i in range(6))
+        ident = ident.replace("Beach", "") if ident is not None else None
+        parsed = python_iso(ts)
+        timestamp = (parsed, OK if parsed is not None else ERR)
+    out = {"timestamp": timestamp, "beach": (beach, OK if beach is not None else ERR)}
+    for name, token, low, high in (("water_temperature", temp, -10, 99), ("turbidity", turb, None, 5000),
+                                   ("battery_life", batt, None, None)):
+        value = python_measure(token)
+        if value is None:
+            out[name] = (None, ERR)
+        elif not math.isnan(value) and ((low is not None and value < low) or (high is not None and value > high)):
+            out[name] = (None, BAD)
+        else:
+            out[name] = (value, OK)
+    value = python_int64(ident)
+    out["measurement_id"] = (value, OK if value is not None else ERR)
+    return out
+
+
+@pytest.mark.parametrize("layout", ["A", "B"])
+def test_feeds_validate_like_plain_python(spark, layout):
+    from frames import data_dir
+    from shoreflow.sources.tables import read_feed
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    feed = read_feed(spark, data_dir("odd"), "sensor_feed_a" if layout == "A" else "sensor_feed_b")
+    validate = validate_layout_a if layout == "A" else validate_layout_b
+    texts = {(r.partition, r.offset): bytes(r.value).decode("utf-8", "replace") for r in feed.collect()
+             if r.value is not None and bytes(r.value) != b"Error in Connection"}
+    rows = validate(feed).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        for field, (value, status) in _python_fields(texts[(row.partition, row.offset)], layout).items():
+            got = getattr(row, field)
+            assert getattr(row, f"{field}_status") == status, (row, field)
+            assert got == value or (isinstance(value, float) and math.isnan(value) and math.isnan(got)), (row, field)
