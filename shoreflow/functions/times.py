@@ -1,6 +1,6 @@
 """ISO 8601 timestamp parsing with an explicit grammar.
 
-Spark's string-to-timestamp cast accepts forms the sensor contract rejects (a
+Spark's string-to-timestamp cast accepts forms the sensor line format rejects (a
 bare time is read as today, ``2022-6-2`` is accepted, a space separator is
 fine), so the text is first matched against the accepted grammar and then
 assembled with ``try_make_timestamp``, which rejects impossible dates.
