@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -121,30 +122,39 @@ def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFra
     """Store and publish only the first layout B reading of each timestamp not yet stored.
 
     The keys of ``existing_store`` are parsed once into a key table
-    (``keys_path``, default ``<store_path>_keys``) when the job first starts. Per micro-batch: validate, anti-join the readings
-    with the key table (keys of the existing store plus keys this job stored
-    in earlier batches), keep the first arrival per key, then write the kept
-    rows, their keys, their store documents and their clean-topic messages.
-    Every write is batch-versioned and the key view leaves out the batch
-    being written, so a replayed batch reproduces the same output instead of
-    finding its own documents. No batch re-parses stored documents.
+    (``keys_path``, default ``<store_path>_keys``) partitioned by the UTC day
+    of the key, when the job first starts. Per micro-batch: validate (the
+    validated rows are kept for the batch), read only the key-table days the
+    batch's readings fall on plus the Error key, anti-join, keep the first
+    arrival per key, then write the kept rows, their keys, their store
+    documents and their clean-topic messages. The work of a batch grows with
+    the batch and the days it touches, not with the store's history. Every
+    write is batch-versioned and the key view leaves out the batch being
+    written, so a replayed batch reproduces the same output instead of
+    finding its own documents.
     """
     keys_path = keys_path or f"{store_path.rstrip('/')}_keys"
     if latest_batch(spark, keys_path) is None:
-        write_batch(documents.key_table(documents.store_keys(existing_store)), keys_path, -1)
+        write_batch(documents.key_table(documents.store_keys(existing_store)), keys_path, -1, partition_by=["key_day"])
     stream = read_topic_stream(spark, source, starting_offsets="earliest", max_per_trigger=max_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        readings = sensors.validate_layout_b(batch, keep_arrival=True)
-        keys = read_batches(session, keys_path, schema="ts_ms BIGINT, is_error BOOLEAN, batch_id INT",
-                            before=batch_id)
-        firsts = documents.first_per_timestamp(documents.unseen_keys(readings, keys))
-        write_batch(firsts, output_path, batch_id)
+        readings = sensors.validate_layout_b(batch, keep_arrival=True).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = [r.day for r in readings.select(documents.key_day(F.unix_millis("timestamp")).alias("day"))
+                    .where(F.col("day").isNotNull()).distinct().collect()]
+            keys = read_batches(session, keys_path,
+                                schema="ts_ms BIGINT, is_error BOOLEAN, batch_id INT, key_day DATE", before=batch_id)
+            keys = keys.where(F.col("key_day").isin(days) | F.col("key_day").isNull())
+            firsts = documents.first_per_timestamp(documents.unseen_keys(readings, keys))
+            write_batch(firsts, output_path, batch_id)
+        finally:
+            readings.unpersist()
         kept = session.read.parquet(batch_path(output_path, batch_id))
         new_keys = kept.select(F.unix_millis("timestamp").alias("ts_ms"),
                                (F.col("timestamp_status") != OK).alias("is_error"))
-        write_batch(documents.key_table(new_keys), keys_path, batch_id)
+        write_batch(documents.key_table(new_keys), keys_path, batch_id, partition_by=["key_day"])
         docs = kept.select(_doc_id(F.col("partition"), F.col("offset")).alias("_id"),
                            documents.clean_document(kept).alias("doc"))
         write_batch(docs, store_path, batch_id)
