@@ -24,7 +24,13 @@ def _int_or(text: Column, default: int) -> Column:
     return F.when(text == "", F.lit(default)).otherwise(text.cast("int"))
 
 
-def _timestamp_from_parts(parts: Column) -> Column:
+def iso8601_parts(text: Column) -> Column:
+    """The eight ISO 8601 groups of a text as an array of strings, or null when it does not match."""
+    return F.when(text.rlike(ISO_8601_PATTERN),
+                  F.split(F.regexp_replace(text, ISO_8601_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1))
+
+
+def timestamp_from_parts(parts: Column) -> Column:
     """Timestamp from the eight ISO 8601 groups: year, month, day, hour, minute, second, fraction, zone."""
     year = F.get(parts, 0).cast("int")
     fraction = F.rpad(F.substring(F.get(parts, 6), 1, 6), 6, "0")
@@ -43,11 +49,11 @@ def parse_iso8601(text: Column) -> Column:
     or naming a date or time that does not exist gives null. The text is
     matched once and rewritten once into its eight groups; the groups are
     bound to a lambda variable (a one-element ``transform``) so the rewrite is
-    not repeated for every component.
+    not repeated for every component. Where a projection can be staged, use
+    :func:`iso8601_parts` and :func:`timestamp_from_parts` in consecutive
+    projections instead; both then run as generated code.
     """
-    parts = F.when(text.rlike(ISO_8601_PATTERN),
-                   F.split(F.regexp_replace(text, ISO_8601_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|", -1))
-    return F.get(F.transform(F.array(parts), _timestamp_from_parts), 0)
+    return F.get(F.transform(F.array(iso8601_parts(text)), timestamp_from_parts), 0)
 
 
 def truncate_to_millis(ts: Column) -> Column:

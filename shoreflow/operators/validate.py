@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoreflow.functions.numbers import parse_int64, parse_measure
 from shoreflow.functions.text import token_at, tokens
-from shoreflow.functions.times import parse_iso8601
+from shoreflow.functions.times import iso8601_parts, timestamp_from_parts
 from shoreflow.operators.fence import fence
 
 OK = "ok"
@@ -73,14 +73,18 @@ LAYOUTS = {"A": LAYOUT_A, "B": LAYOUT_B}
 
 
 def _parsed(spec: FieldSpec, token_array: Column) -> Column:
-    """The token converted to the field's type, or null when it is missing or malformed."""
+    """The token converted to the field's type, or null when it is missing or malformed.
+
+    An ``iso_time`` field is returned as its ISO 8601 groups here and turned
+    into a timestamp by :func:`_finished` in the next projection.
+    """
     token = token_at(token_array, spec.position)
     if spec.strip:
         token = F.replace(token, F.lit(spec.strip), F.lit(""))
     if spec.kind == "text":
         return token
     if spec.kind == "iso_time":
-        return parse_iso8601(token)
+        return iso8601_parts(token)
     if spec.kind == "measure":
         return parse_measure(token)
     if spec.kind == "integer":
@@ -88,6 +92,10 @@ def _parsed(spec: FieldSpec, token_array: Column) -> Column:
     raise ValueError(f"unknown field kind {spec.kind!r}")
 
 
+def _finished(spec: FieldSpec, parsed: Column) -> Column:
+    return timestamp_from_parts(parsed) if spec.kind == "iso_time" else parsed
+
+
 def _status(spec: FieldSpec, parsed: Column) -> Column:
     out_of_range = F.lit(False)
     if spec.low is not None:
@@ -106,14 +114,16 @@ def validate_text(df: DataFrame, layout: tuple[FieldSpec, ...], text_col: str =
 
     Adds ``<field>`` and ``<field>_status`` for each spec, in :data:`FIELDS`
     order, after the existing columns. The work is staged in separate
-    projections (tokens, parsed values, statuses, final values) so that each
-    parse runs once per row: the optimizer keeps a projection boundary when an
-    expensive expression is referenced several times downstream.
+    projections (tokens, parsed values, timestamps from their parts,
+    statuses, final values) so that each parse runs once per row: the
+    optimizer keeps a projection boundary when an expensive expression is
+    referenced several times downstream.
     """
     by_name = {spec.name: spec for spec in layout}
     kept = [F.col(c) for c in df.columns]
     staged = df.select(*kept, tokens(F.col(text_col)).alias("_tokens"))
     staged = staged.select(*kept, *[_parsed(by_name[n], F.col("_tokens")).alias(f"_p_{n}") for n in FIELDS])
+    staged = staged.select(*kept, *[_finished(by_name[n], F.col(f"_p_{n}")).alias(f"_p_{n}") for n in FIELDS])
     staged = staged.select(*kept, *[F.col(f"_p_{n}") for n in FIELDS],
                            *[_status(by_name[n], F.col(f"_p_{n}")).alias(f"{n}_status") for n in FIELDS])
     columns = []
