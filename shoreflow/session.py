@@ -26,6 +26,23 @@ SESSION_DEFAULTS = {
 }
 
 
+def sizing_for_input(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle settings for an input of ``input_bytes``, to pass to :func:`build_session`.
+
+    Starts shuffles with about one partition per ``target_partition_bytes``
+    of input (at least 200), lets adaptive execution coalesce small ones
+    towards the same size, and splits scans at the same size, so no task's
+    partition outgrows executor memory and every stage can spill.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "shoreflow", **conf: str) -> SparkSession:
     """A session with :data:`SESSION_DEFAULTS` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

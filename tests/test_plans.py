@@ -45,3 +45,11 @@ def test_quarantine_split_covers_every_row(spark, tmp_path):
     assert clean.count() + quarantined.count() == readings_b(spark, base).count()
     assert clean.join(quarantined, ["partition", "offset"]).count() == 0
     assert clean.where("water_temperature_status != 'ok'").count() == 0
+
+
+def test_sizing_for_input_scales_partitions():
+    from shoreflow.session import sizing_for_input
+
+    small, large = sizing_for_input(10 * 2**20), sizing_for_input(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
