@@ -116,6 +116,17 @@ def _doc_id(partition, offset):
     return F.lower(F.concat(F.lpad(F.hex(partition.cast("bigint")), 8, "0"), F.lpad(F.hex(offset), 16, "0")))
 
 
+def store_key_view(spark: SparkSession, keys_path: str, before_batch: int, days: list) -> DataFrame:
+    """Stored keys of the given UTC days plus the Error key, from batches before ``before_batch``.
+
+    The day list becomes a partition filter, so only those days' key files
+    are read.
+    """
+    keys = read_batches(spark, keys_path, schema="ts_ms BIGINT, is_error BOOLEAN, batch_id INT, key_day DATE",
+                        before=before_batch)
+    return keys.where(F.col("key_day").isin(days) | F.col("key_day").isNull())
+
+
 def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFrame, store_path: str,
                      output_path: str, clean_topic: Topic, checkpoint: str, trigger: dict | None = None,
                      max_per_trigger: int | None = None, keys_path: str | None = None) -> StreamingQuery:
@@ -144,9 +155,7 @@ def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFra
         try:
             days = [r.day for r in readings.select(documents.key_day(F.unix_millis("timestamp")).alias("day"))
                     .where(F.col("day").isNotNull()).distinct().collect()]
-            keys = read_batches(session, keys_path,
-                                schema="ts_ms BIGINT, is_error BOOLEAN, batch_id INT, key_day DATE", before=batch_id)
-            keys = keys.where(F.col("key_day").isin(days) | F.col("key_day").isNull())
+            keys = store_key_view(session, keys_path, batch_id, days)
             firsts = documents.first_per_timestamp(documents.unseen_keys(readings, keys))
             write_batch(firsts, output_path, batch_id)
         finally:

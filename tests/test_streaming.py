@@ -171,3 +171,19 @@ def test_word_routing_reports_records_per_batch(spark, tmp_path):
     assert len(counts) == 4
     parsed = parse_events(read_feed(spark, data_dir("sf0.001"), "word_feed")).where("is_object").count()
     assert sum(n for _, n in counts) == parsed
+
+
+def test_store_key_view_reads_only_the_touched_days(spark, tmp_path):
+    from datetime import date
+
+    from shoreflow.operators.documents import key_table
+    from shoreflow.sinks.tables import write_batch
+
+    keys_path = str(tmp_path / "keys")
+    keys = spark.createDataFrame([(1777593600000, False), (1777680000000, False), (1777766400000, False),
+                                  (None, True)], "ts_ms BIGINT, is_error BOOLEAN")
+    write_batch(key_table(keys), keys_path, -1, partition_by=["key_day"])
+    view = jobs.store_key_view(spark, keys_path, 0, [date(2026, 5, 2)])
+    assert {(r.ts_ms, r.is_error) for r in view.collect()} == {(1777680000000, False), (None, True)}
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "key_day" in plan.split("PartitionFilters")[1].split("]")[0]
