@@ -187,3 +187,22 @@ def test_store_key_view_reads_only_the_touched_days(spark, tmp_path):
     assert {(r.ts_ms, r.is_error) for r in view.collect()} == {(1777680000000, False), (None, True)}
     plan = view._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "key_day" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_clean_job_publishes_the_encoded_documents(spark, tmp_path):
+    import json
+
+    from shoreflow.operators.documents import encode_clean_json
+    from shoreflow.sinks.topics import header_value
+
+    staged, topic_dir = _stage(spark, tmp_path, "sensor_feed_b", parts=2)
+    _feed_files(staged, topic_dir, [0, 1])
+    source = Topic.parquet(topic_dir)
+    clean = Topic.parquet(str(tmp_path / "clean"), name="CleanSensorData")
+    _run(jobs.sensor_clean_job(spark, source, clean, str(tmp_path / "ckpt"), trigger=ONCE))
+    published = {(int(r.p), int(r.o)): json.loads(r.v) for r in spark.read.parquet(clean.path).select(
+        header_value("source_partition").alias("p"), header_value("source_offset").alias("o"),
+        F.col("value").cast("string").alias("v")).collect()}
+    encoded = {(r.partition, r.offset): json.loads(r.value) for r in encode_clean_json(
+        sensors.validate_layout_b(read_feed(spark, data_dir("sf0.001"), "sensor_feed_b"))).collect()}
+    assert published == encoded
