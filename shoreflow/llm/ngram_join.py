@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoreflow.llm.components import connected_components
@@ -33,7 +33,8 @@ BUCKET_BITS = 24  # n-gram frequencies are counted in 2**24 buckets: 16 MB to br
 BLOCK = 1 << 16
 FRAGMENT_BITS = 3
 FILTER_BITS = 22
-HOT_CLASS = 26  # n-grams in about 16,000 documents or more are first joined in parts
+PARITY_WORDS = 16  # 64-bit words of the parity sketch that rules out most candidates before texts are compared
+HOT_CLASS = 25  # n-grams in about 16,000 documents or more are first joined in parts
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +59,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def _signatures(docs: DataFrame) -> DataFrame:
     """One pass over the texts: each document's set size and set key, and blocks of n-gram bucket counts."""
-    names = ["doc_id", "n_shingles", "set_key", "block", "counts"]
+    names = ["doc_id", "n_shingles", "set_key", "parity", "block", "counts"]
+    parity_bits = 64 * PARITY_WORDS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << BUCKET_BITS, np.uint32)
@@ -71,14 +73,20 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1)), dtype=np.uint64))
                 ends = np.cumsum(sizes)
                 keys = (sums[ends] - sums[ends - sizes]).view(np.int64)
+                odd = np.bincount(owner * parity_bits + (hashes % np.uint64(parity_bits)).astype(np.int64),
+                                  minlength=(b - a) * parity_bits).astype(np.uint8) & 1
+                parity = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * PARITY_WORDS),
+                                                  pa.array(np.packbits(odd).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a).cast(pa.int64()), pa.array(sizes, pa.int64()),
-                                                  pa.array(keys), pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())], names)
+                                                  pa.array(keys), parity, pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())], names)
         packer = zstandard.ZstdCompressor(level=1)
         for block in np.flatnonzero(counts.reshape(-1, BLOCK).any(1)).tolist():
             packed = packer.compress(counts[block * BLOCK:(block + 1) * BLOCK].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.array([block], pa.int32()), pa.array([packed])], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [
+                pa.nulls(1, pa.list_(pa.int64())), pa.array([block], pa.int32()), pa.array([packed])], names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long, block int, counts binary")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_shingles long, set_key long, parity array<long>, block int, counts binary")
 
 
 def _frequency_classes(blocks: DataFrame) -> np.ndarray:
@@ -117,41 +125,68 @@ def _first_shingles(docs: DataFrame, classes: np.ndarray) -> DataFrame:
                 order = np.argsort(owner.astype(np.int64) * 256 + rank, kind="stable")
                 place = np.arange(len(hashes)) - (ends - sizes)[owner]
                 kept = place <= (sizes - (4 * sizes + 4) // 5)[owner]
-                hot = np.maximum(rank[order][kept].astype(np.int64) - HOT_CLASS, 0)
+                hot = np.clip(rank[order][kept].astype(np.int64) - HOT_CLASS, 0, 31)
                 starts = np.append(0, np.cumsum(np.bincount(owner[kept], minlength=b - a))).astype(np.int32)
-                grams = pa.StructArray.from_arrays([pa.array(hashes[order][kept].view(np.int64)), pa.array(hot.astype(np.int32))],
-                                                   ["gram", "hot"])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes, pa.int64()),
+                grams = pa.StructArray.from_arrays([pa.array(hashes[order][kept].view(np.int64)), pa.array(place[kept] << 5 | hot)],
+                                                   ["gram", "place"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes.astype(np.int32)),
                                                   pa.ListArray.from_arrays(pa.array(starts), grams)], names)
 
-    sets = docs.select("text").mapInArrow(run, "set_key long, n_shingles long, first array<struct<gram: long, hot: int>>")
-    return sets.select("set_key", "n_shingles", F.inline("first"))
+    sets = docs.select("text").mapInArrow(run, "set_key long, n_shingles int, first array<struct<gram: long, place: long>>")
+    # Size, place and frequency share a number, as these rows are by far the most that are exchanged.
+    return sets.select("set_key", "n_shingles", F.inline("first")).select(
+        "gram", "set_key", F.expr("shiftleft(place, 31) | n_shingles").alias("packed"))
 
 
 def _shared_shingles(first: DataFrame) -> DataFrame:
     """Rows of ``first`` whose n-gram other sets have too, each with one of these sets (``hub``).
 
+    The hub is the set in whose order the n-gram comes first: a text that was
+    copied with changes has no rare n-grams of its own before the shared ones.
     A very frequent n-gram is split into parts by set key; the hubs of its
     parts are then tied to each other.
     """
-    parts = first.withColumn("part", F.when(F.col("hot") > 0, F.pmod("set_key", F.expr("shiftleft(1L, least(hot, 20) + 1)"))).otherwise(0))
-    group = Window.partitionBy("gram", "part")
-    tied = parts.withColumns({"hub": F.min(F.struct("set_key", "n_shingles")).over(group),
-                              "last": F.max(F.struct("set_key", "n_shingles")).over(group)})
-    return tied.where("hot > 0 or hub != last").drop("last")
+    hot = F.shiftrightunsigned("packed", 31).bitwiseAND(31)
+    parts = first.withColumn("part", F.when(hot > 0, F.pmod("set_key", F.pow(F.lit(2), hot + 1).cast("long"))).otherwise(0))
+    group = Window.partitionBy("gram", "part").orderBy("set_key", "packed")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tied = parts.withColumns({"hub": F.min(F.struct("packed", "set_key")).over(whole), "before": F.lag("set_key").over(group),
+                              "low": F.min("set_key").over(whole), "high": F.max("set_key").over(whole)})
+    tied = tied.where(((F.col("part") > 0) | (hot > 0) | (F.col("low") != F.col("high"))) & ~F.col("set_key").eqNullSafe(F.col("before")))
+    return tied.select("gram", "set_key", "packed", F.col("hub.set_key").alias("hub_key"), F.col("hub.packed").alias("hub_packed"))
+
+
+def _set(key: str = "set_key", packed: str = "packed") -> Column:
+    """The set of a row: its key, its size, and the n-gram's place in its order."""
+    return F.struct(F.col(key).alias("set_key"), F.col(packed).bitwiseAND((1 << 31) - 1).alias("n_shingles"),
+                    F.shiftrightunsigned(packed, 36).alias("place"))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
-    """Distinct pairs of sets (``a``, ``b``) whose sizes allow a link."""
-    return (rows.where("a != b and 5 * least(a.n_shingles, b.n_shingles) >= 4 * greatest(a.n_shingles, b.n_shingles)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    """Distinct pairs of sets (``a``, ``b``) that share an n-gram and can still reach the similarity.
+
+    What two sets share from their first common n-gram on is at most what the
+    shorter rest holds.
+    """
+    rows = rows.where("""a.set_key != b.set_key and 9 * least(a.n_shingles - a.place, b.n_shingles - b.place)
+                         >= 4 * (a.n_shingles + b.n_shingles)""")
+    key = lambda side: F.struct(f"{side}.set_key", f"{side}.n_shingles")
+    return rows.select(F.least(key("a"), key("b")).alias("a"), F.greatest(key("a"), key("b")).alias("b")).distinct()
 
 
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs with a Jaccard similarity of 80 % or more, as document ids ``u`` and ``v``."""
-    ids = lambda side: classes.select(F.struct("set_key", "n_shingles").alias(side), F.col("node").alias(f"{side}_id"))
-    pairs = materialize(pairs.join(ids("a"), "a").join(ids("b"), "b")
-                        .select("a_id", "b_id", (F.col("a.n_shingles") + F.col("b.n_shingles")).alias("total")))
+    """The pairs with a Jaccard similarity of 80 % or more, as document ids ``u`` and ``v``.
+
+    Each bit in which two parity sketches differ stands for an n-gram that
+    only one of the sets has, and linked sets have at most a ninth of their
+    total size of these.
+    """
+    side = lambda name: classes.select(F.struct("set_key", "n_shingles").alias(name), F.col("node").alias(f"{name}_id"),
+                                       F.col("parity").alias(f"{name}_parity"))
+    apart = F.expr("aggregate(zip_with(a_parity, b_parity, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+    total = F.col("a.n_shingles") + F.col("b.n_shingles")
+    pairs = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(9 * apart <= total)
+                        .select("a_id", "b_id", total.alias("total")))
     wanted = pairs.select(F.explode(F.array("a_id", "b_id")).alias("id"))
     bit = F.pmod("id", F.lit(1 << FILTER_BITS)) + 1
     bits = np.zeros(1 << FILTER_BITS, bool)  # a fixed-size filter keeps most other texts from being cut into n-grams
@@ -198,26 +233,28 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     found = materialize(_signatures(docs))
     sets = found.where("block is null").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.xxhash64("doc_id")).alias("set_key"))
-    classes = materialize(sets.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("node")))
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.xxhash64("doc_id")).alias("set_key"), "parity")
+    classes = materialize(sets.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("parity").alias("parity")))
     first = _first_shingles(docs, _frequency_classes(found.where("block is not null").select("block", "counts")))
     shared = materialize(_shared_shingles(first))
-    own = F.struct("set_key", "n_shingles")
-    hubs = shared.where((F.col("hot") > 0) & (own == F.col("hub"))).select("gram", F.col("hub").alias("b")).distinct()
+    hubs = shared.where("(shiftrightunsigned(packed, 31) & 31) > 0 and set_key = hub_key").select("gram", _set().alias("b"))
     top = hubs.groupBy("gram").agg(F.min("b").alias("a"))
     links = materialize(_links(docs, classes, _pairs(
-        shared.select(F.col("hub").alias("a"), own.alias("b")).union(hubs.join(top, "gram").select("a", "b")))))
+        shared.select(_set("hub_key", "hub_packed").alias("a"), _set().alias("b")).union(hubs.join(top, "gram").select("a", "b")))))
 
     # What is left: sets that share an n-gram but are still in different components.
     component = connected_components(links)
-    placed = classes.join(component, "node", "left").select("set_key", "n_shingles", F.coalesce("component", "node").alias("component"))
-    rows = shared.select("gram", "set_key", "n_shingles").distinct().join(placed, ["set_key", "n_shingles"])
-    split = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    rows = materialize(rows.join(split, "gram").select("gram", "component", own.alias("a")))
-    rest = rows.join(rows.select("gram", F.col("component").alias("other"), F.col("a").alias("b")), "gram").where("component < other")
+    placed = classes.join(component, "node", "left").select(
+        "set_key", F.col("n_shingles").alias("size"), F.coalesce("component", "node").alias("component"))
+    rows = shared.select("gram", "set_key", "packed").join(placed, "set_key").where(F.col("packed").bitwiseAND((1 << 31) - 1) == F.col("size"))
+    group = Window.partitionBy("gram")
+    rows = rows.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)}).where("low < high")
+    rows = materialize(rows.select("gram", "component", "set_key", "packed"))
+    rest = (rows.select("gram", "component", _set().alias("a"))
+            .join(rows.select("gram", F.col("component").alias("other"), _set().alias("b")), "gram").where("component < other"))
     links = links.union(_links(docs, classes, _pairs(rest)))
     component = connected_components(links)
-    return (sets.join(classes, ["set_key", "n_shingles"]).join(component, "node", "left")
+    return (sets.join(classes.drop("parity"), ["set_key", "n_shingles"]).join(component, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
 
 

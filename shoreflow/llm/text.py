@@ -45,7 +45,7 @@ def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds
 
 
-def row_groups(offsets: np.ndarray, limit: int = 4 * BLOCK) -> Iterator[tuple[int, int]]:
+def row_groups(offsets: np.ndarray, limit: int = BLOCK) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``limit`` bytes each (a longer single row stands alone)."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
