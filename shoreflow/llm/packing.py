@@ -13,6 +13,8 @@ stretch's rests are held in memory.
 from __future__ import annotations
 
 import heapq
+import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,13 +23,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from shoreflow.llm.tokenizers import WordIds, share_file, tokenizer_path
+from shoreflow.llm.tokenizers import WordIds, joined, share_file, tokenizer_path
 
 WINDOW = 4096
 END_ID = 2
 STRETCH_WINDOWS = 128
 STRETCH_PIECES = 4096
 TEXTS_AT_ONCE = 256
+_MARKS = tuple(".,;:!?")
+# Neighbouring marks form one token run, and these letters change in lower case in ways that depend on their neighbours.
+_AS_IT_IS = re.compile("[^\\w\\s][^\\w\\s]|[_\u03a3\u0130\u0300-\u036f]")
 
 
 def difference(sizes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,15 +78,41 @@ def share_out(sizes: np.ndarray, capacity: int = WINDOW) -> np.ndarray:
         windows += 1
 
 
+def split_words(text: str) -> list[str]:
+    """Parts of a text that are tokenized on their own; where it is safe in lower case and without commas and full stops.
+
+    The tokenizer ignores case and white space, so this only makes more parts alike.
+    """
+    text = text.replace("\n", " ")
+    if "<|" in text or _AS_IT_IS.search(text):
+        return text.split(" ")
+    return text.lower().replace(", ", " , ").replace(". ", " . ").split(" ")
+
+
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> WordIds:
-    import os
-
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's cores already have a task each
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model.decode())
-    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    last = np.zeros(tokenizer.get_vocab_size(), bool)  # ids that end a run of letters or of punctuation
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Plain words, with or without one mark after them, are encoded as one text and told apart by their last ids.
+        runs = np.array([1 if w.isalpha() else 2 if w[-1:] in _MARKS and w[:-1].isalpha() else 0 for w in words])
+        plain, other = np.flatnonzero(runs), np.flatnonzero(runs == 0)
+        text = " ".join([words[i] for i in plain.tolist()])
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.flatnonzero(last[ids])[np.cumsum(runs[plain]) - 1] + 1 if len(plain) else np.zeros(0, np.int64)
+        more, lengths = joined(e.ids for e in tokenizer.encode_batch_fast([words[i] for i in other.tolist()], add_special_tokens=False))
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain], sizes[other] = np.diff(ends, prepend=0), lengths
+        out, owner = np.zeros(len(ids) + len(more), np.int64), np.repeat(runs > 0, sizes)
+        out[owner], out[~owner] = ids, more
+        return out, sizes
+
+    return WordIds(encode)
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:
@@ -125,7 +156,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
             kind_of_id = batch.schema.field(0).type
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                texts = [(text or "").replace("\n", " ").split(" ") for text in part.column(1).to_pylist()]
+                texts = [split_words(text or "") for text in part.column(1).to_pylist()]
                 tokens, counts = encode(texts)
                 full, ends = [], np.cumsum(counts)
                 for doc, end, count in zip(part.column(0).to_pylist(), ends.tolist(), counts.tolist()):

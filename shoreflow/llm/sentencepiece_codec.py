@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoreflow.llm.text import _BASE, _INVERSE, _powers, mix
-from shoreflow.llm.tokenizers import WordIds, share_file, tokenizer_path
+from shoreflow.llm.tokenizers import WordIds, joined, share_file, tokenizer_path
 
 SPACE = "▁"
 MAX_WORD = 512  # longer words go to the sentencepiece library one by one
@@ -166,7 +166,7 @@ def _pieces(model: bytes) -> Pieces:
 
 @lru_cache(maxsize=2)
 def _word_ids(model: bytes, unigram: bool) -> WordIds:
-    return WordIds(lambda words: _pieces(model).encode(words, unigram))
+    return WordIds(lambda words: joined(_pieces(model).encode(words, unigram)))
 
 
 def split_words(text: str) -> list[str]:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark import Broadcast
@@ -21,14 +22,22 @@ def share_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def joined(ids: Iterable[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Id lists one after the other, and the length of each."""
+    ids = list(ids)
+    lengths = np.array([len(own) for own in ids], np.int64)
+    return np.fromiter(chain.from_iterable(ids), np.int64, int(lengths.sum())), lengths
+
+
 class WordIds:
     """Token ids of texts, put together from the ids of their words.
 
-    ``encode`` maps a list of new words to their id lists. Known words are
-    kept, at most ``limit`` of them; then the table starts afresh.
+    ``encode`` returns the ids of a list of new words one after the other, and
+    the number of ids of each. Known words are kept until there are more than
+    ``limit``; then the table starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         self.encode, self.limit = encode, limit
         self._reset()
 
@@ -43,12 +52,11 @@ class WordIds:
             self._reset()
         new = list(set(words).difference(self.index))
         if new:
-            found = [np.asarray(ids, np.uint32) for ids in self.encode(new)]
+            ids, lengths = self.encode(new)
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            lengths = np.array([len(ids) for ids in found], np.int64)
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
             self.lengths = np.append(self.lengths, lengths)
-            self.ids = np.concatenate([self.ids, *found])
+            self.ids = np.append(self.ids, ids.astype(np.uint32))
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         lengths = self.lengths[at]
         ends = np.cumsum(lengths)
