@@ -29,7 +29,7 @@ WINDOW = 4096
 END_ID = 2
 STRETCH_WINDOWS = 128
 STRETCH_PIECES = 4096
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 512
 _MARKS = tuple(".,;:!?")
 # Neighbouring marks form one token run, and these letters change in lower case in ways that depend on their neighbours.
 _AS_IT_IS = re.compile("[^\\w\\s][^\\w\\s]|[_\u03a3\u0130\u0300-\u036f]")
