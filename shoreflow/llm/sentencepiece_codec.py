@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoreflow.llm.text import _BASE, _INVERSE, _powers, mix
 from shoreflow.llm.tokenizers import WordIds, joined, share_file, tokenizer_path
@@ -214,7 +215,7 @@ def encode(docs: DataFrame, model: str | None = None, unigram: bool = False) ->
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """``encoded`` (any columns, with ``ids``) and the text that the ids stand for, as ``decoded``; null ids give null."""
     shared = share_file(encoded.sparkSession, model or tokenizer_path("piece_bpe_32k.model"))
-    at = encoded.columns.index("ids")
+    at, names = encoded.columns.index("ids"), [*encoded.columns, "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(shared.value)
@@ -222,6 +223,6 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
                 texts = [None if ids is None else pieces.decode(ids) for ids in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*encoded.columns, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
 
-    return encoded.mapInArrow(run, encoded.schema.add("decoded", "string"))
+    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", StringType())]))
