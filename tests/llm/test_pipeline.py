@@ -1,10 +1,14 @@
 """The corpus pipeline over a small table with odd rows."""
 
+import random
+
 import corpus_pipeline
 
 
 def test_every_stage_keeps_the_columns_and_the_last_packs(spark, odd_documents, tmp_path):
-    prose = " ".join(f"word{i} and{i % 7}" for i in range(80))
+    random.seed(2)
+    syllables = [a + b for a in "bdfgklmnprstv" for b in ("a", "e", "in", "or", "u")]
+    prose = " ".join("".join(random.choices(syllables, k=random.choice([1, 2, 2, 3]))) for _ in range(200))
     more = spark.createDataFrame([(20, prose, "a", 1, True), (21, prose, None, 2, False), (22, prose + " bob@site.example.org", "b", 3, True)],
                                  odd_documents.schema)
     odd_documents.union(more).write.parquet(f"{tmp_path}/documents.parquet")
