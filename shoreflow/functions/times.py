@@ -61,14 +61,28 @@ def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """An instant as UTC wall-clock TIMESTAMP_NTZ.
+
+    Counted from the epoch: going through the session zone would confuse the
+    two passes of an hour that clocks repeat.
+    """
+    micros = F.unix_micros(ts)
+    # An interval holds whole days and the rest, so that no unit overflows.
+    day = F.lit(86_400_000_000)
+    rest = F.pmod(micros, day)
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            + F.make_dt_interval(((micros - rest) / day).cast("int"), F.lit(0), F.lit(0), (rest / 1e6).cast("decimal(18,6)")))
+
+
 def to_local_wall_clock(ts: Column, zone: str) -> Column:
     """An instant as wall-clock TIMESTAMP_NTZ in the given zone, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts))
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session zone."""
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+    return F.to_date(utc_wall_clock(ts))
 
 
 def utc_floor(ts: Column, seconds: int) -> Column:
