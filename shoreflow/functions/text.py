@@ -19,6 +19,17 @@ TOKEN_PATTERN = r"(?U)[^" + _SEPARATOR_CLASS + r"]+"
 _EDGE_SPACE_PATTERN = r"(?U)^[" + _SEPARATOR_CLASS + r"]+|[" + _SEPARATOR_CLASS + r"]+$"
 
 
+def strict_json(text: Column, fields: str, options: dict[str, str] | None = None) -> Column:
+    """``text`` as a struct of ``fields`` when all of it is one JSON object, else null.
+
+    A JSON reader stops after the first value it finds. As the only element of
+    an array, the text fails to parse when anything follows the object.
+    """
+    options = {"allowSingleQuotes": "false", **(options or {})}
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", options)
+    return F.when(text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$") & (F.size(found) == 1), found[0])
+
+
 def decode_utf8(value: Column) -> Column:
     """Bytes to text, each invalid UTF-8 sequence replaced by U+FFFD; null stays null."""
     return F.make_valid_utf8(value.cast("string"))

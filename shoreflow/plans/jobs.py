@@ -33,11 +33,12 @@ ONCE = {"availableNow": True}
 _log = logging.getLogger(__name__)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries to finish; re-raise a failure."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
 def sensor_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def order_topic_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def watermarked_hourly_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly per-beach temperature by reading time, closed by a watermark."""
     run = run_folder(spark, "watermarked_hourly_temperature")
-    run_to_end(jobs.watermarked_hourly_temperature(spark, feed_topic(base_dir, "sensor_feed_b"), f"{run}/table",
+    run_to_end(*jobs.watermarked_hourly_temperature(spark, feed_topic(base_dir, "sensor_feed_b"), f"{run}/table",
                                                    f"{run}/checkpoint", trigger=ONCE))
     return spark.read.parquet(f"{run}/table")
 
@@ -165,7 +166,7 @@ def watermarked_hourly_temperature(spark: SparkSession, base_dir: str) -> DataFr
 def windowed_order_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order totals per country in tumbling event-time windows, closed by a watermark."""
     run = run_folder(spark, "windowed_order_totals_stream")
-    run_to_end(jobs.windowed_order_totals_stream(spark, feed_topic(base_dir, "order_feed"), f"{run}/table",
+    run_to_end(*jobs.windowed_order_totals_stream(spark, feed_topic(base_dir, "order_feed"), f"{run}/table",
                                                  f"{run}/checkpoint", trigger=ONCE))
     return spark.read.parquet(f"{run}/table")
 

@@ -66,9 +66,3 @@ def read_published(spark, sink: Topic, topic: str | None = None) -> DataFrame:
     """Messages previously published to a Parquet topic folder (optionally one topic)."""
     df = spark.read.parquet(sink.path)
     return df.where(F.col("topic") == topic) if topic else df
-
-
-def console_writer(df: DataFrame, checkpoint: str, num_rows: int = 20, output_mode: str = "append") -> DataStreamWriter:
-    """A stream writer printing each micro-batch in full width (no truncation), for watching a job."""
-    return (df.writeStream.format("console").option("truncate", "false").option("numRows", str(num_rows))
-            .option("checkpointLocation", checkpoint).outputMode(output_mode))

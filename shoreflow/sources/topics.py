@@ -86,14 +86,3 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-
-
-def arrival_order() -> list[Column]:
-    """Total order of arrival: broker timestamp, then partition, then offset."""
-    return [F.col("timestamp"), F.col("partition"), F.col("offset")]
-
-
-def arrival_key(prefix: str = "") -> Column:
-    """Arrival order as one comparable struct, for min_by / max_by."""
-    return F.struct(F.col(f"{prefix}timestamp").alias("t"), F.col(f"{prefix}partition").alias("p"),
-                    F.col(f"{prefix}offset").alias("o"))

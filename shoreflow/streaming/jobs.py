@@ -27,7 +27,9 @@ from shoreflow.operators import documents, feeds, orders, routing, sensors
 from shoreflow.operators.validate import OK
 from shoreflow.functions.times import utc_date
 from shoreflow.operators.timeseries import ARRIVAL
-from shoreflow.sinks.tables import batch_path, latest_batch, read_batches, write_batch, write_parquet
+from shoreflow.session import materialize
+from shoreflow.sinks.tables import (Snapshots, batch_path, latest_batch, read_batches, write_batch, write_documents,
+                                    write_parquet)
 from shoreflow.sinks.topics import as_messages, lineage_headers, stream_messages, write_messages
 from shoreflow.sources.topics import Topic, read_topic, read_topic_stream
 
@@ -129,7 +131,8 @@ def store_key_view(spark: SparkSession, keys_path: str, before_batch: int, days:
 
 def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFrame, store_path: str,
                      output_path: str, clean_topic: Topic, checkpoint: str, trigger: dict | None = None,
-                     max_per_trigger: int | None = None, keys_path: str | None = None) -> StreamingQuery:
+                     max_per_trigger: int | None = None, keys_path: str | None = None,
+                     document_sink: dict[str, str] | None = None) -> StreamingQuery:
     """Store and publish only the first layout B reading of each timestamp not yet stored.
 
     The keys of ``existing_store`` are parsed once into a key table
@@ -142,7 +145,8 @@ def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFra
     the batch and the days it touches, not with the store's history. Every
     write is batch-versioned and the key view leaves out the batch being
     written, so a replayed batch reproduces the same output instead of
-    finding its own documents.
+    finding its own documents. ``document_sink`` (arguments of
+    :func:`write_documents`) also sends the documents to a document store.
     """
     keys_path = keys_path or f"{store_path.rstrip('/')}_keys"
     if latest_batch(spark, keys_path) is None:
@@ -167,6 +171,8 @@ def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFra
         docs = kept.select(_doc_id(F.col("partition"), F.col("offset")).alias("_id"),
                            documents.clean_document(kept).alias("doc"))
         write_batch(docs, store_path, batch_id)
+        if document_sink:  # replaces by _id, as a replayed batch sends its documents again
+            write_documents(docs, **document_sink)
         messages = as_messages(kept, documents.clean_document(kept), clean_topic.name,
                                headers=lineage_headers(F.col("partition"), F.col("offset")))
         if clean_topic.fmt == "kafka":
@@ -179,21 +185,22 @@ def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFra
 
 
 def dedup_within_watermark(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
-                           delay: str = "1 hour", trigger: dict | None = None,
+                           delay: str = "1 day", trigger: dict | None = None,
                            max_per_trigger: int | None = None) -> StreamingQuery:
     """Stream-deduplicate layout B readings by millisecond timestamp with bounded state.
 
     ``dropDuplicatesWithinWatermark`` keeps each key's state only until the
-    watermark (latest reading time minus ``delay``) passes it, so state stays
-    bounded on an endless stream; a copy arriving later than that is treated
-    as new. Readings without a valid timestamp carry no event time and are
-    left out.
+    watermark passes it, so state stays bounded on an endless stream; a copy
+    arriving later than that is treated as new. The watermark follows the
+    broker's receive time, which no sensor can set: a wrong reading time never
+    makes other readings late. Readings without a valid timestamp share one
+    key, as in the document store.
     """
     stream = read_topic_stream(spark, source, starting_offsets="earliest", max_per_trigger=max_per_trigger)
-    readings = sensors.validate_layout_b(stream).where(F.col("timestamp_status") == OK)
-    keyed = readings.withColumn("ts_ms", F.unix_millis(F.col("timestamp")))
-    deduped = keyed.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["ts_ms"])
-    return _start(_file_sink(deduped.drop("ts_ms"), table_path, checkpoint), trigger)
+    readings = sensors.validate_layout_b(stream, keep_arrival=True)
+    keyed = readings.withColumn("ts_ms", F.when(F.col("timestamp_status") == OK, F.unix_millis(F.col("timestamp"))))
+    deduped = keyed.withWatermark("broker_time", delay).dropDuplicatesWithinWatermark(["ts_ms"])
+    return _start(_file_sink(deduped.drop("ts_ms", "broker_time"), table_path, checkpoint), trigger)
 
 
 # ---------------------------------------------------------------- series and upserts
@@ -212,14 +219,14 @@ def temperature_series_job(spark: SparkSession, source: Topic, snapshot_path: st
     points = documents.decode_clean_json(stream).where(F.col("ts").isNotNull()).select(
         "partition", "offset", *ARRIVAL[:1], F.col("local_time").alias("x"), F.col("water_temperature").alias("y"))
     order = [F.col(c).desc() for c in ARRIVAL]
+    snapshots = Snapshots(snapshot_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         candidates = batch.orderBy(*order).limit(n)
-        previous = latest_batch(session, snapshot_path, before=batch_id)
-        if previous is not None:
-            candidates = candidates.unionByName(session.read.parquet(batch_path(snapshot_path, previous)))
-        write_batch(candidates.orderBy(*order).limit(n), snapshot_path, batch_id)
+        if snapshots.has_previous(session, batch_id):
+            candidates = candidates.unionByName(session.read.parquet(batch_path(snapshot_path, batch_id - 1)))
+        snapshots.write(candidates.orderBy(*order).limit(n), batch_id)
 
     writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _start(writer, trigger)
@@ -240,16 +247,16 @@ def beach_status_upsert(spark: SparkSession, source: Topic, table_path: str, che
     payload = F.struct(F.col("timestamp").alias("event_time"), "water_temperature", "turbidity", "battery_life",
                        "partition", "offset", F.col("broker_time"))
     latest = readings.groupBy("beach").agg(F.max_by(payload, order).alias("r")).select("beach", "r.*")
+    versions = Snapshots(table_path)
 
     def process(updated: DataFrame, batch_id: int) -> None:
         session = updated.sparkSession
-        previous = latest_batch(session, table_path, before=batch_id)
         table = updated
-        if previous is not None:
-            kept = session.read.parquet(batch_path(table_path, previous)).join(updated.select("beach"), "beach",
+        if versions.has_previous(session, batch_id):
+            kept = session.read.parquet(batch_path(table_path, batch_id - 1)).join(updated.select("beach"), "beach",
                                                                                "left_anti")
             table = kept.unionByName(updated)
-        write_batch(table, table_path, batch_id)
+        versions.write(table, batch_id)
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(process)
     return _start(writer, trigger)
@@ -273,8 +280,11 @@ def order_totals_job(spark: SparkSession, source: Topic, checkpoint: str, update
     def process(updated: DataFrame, batch_id: int) -> None:
         if updates_path:
             write_batch(updated, updates_path, batch_id)
+            updated = updated.sparkSession.read.parquet(batch_path(updates_path, batch_id))
+        elif console:
+            updated = materialize(updated)  # counted and printed, but computed once
         if console:
-            updated.show(20, truncate=False)
+            updated.show(max(1, updated.count()), truncate=False)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(process)
     return _start(writer, trigger)
@@ -351,43 +361,67 @@ def word_routing_job(spark: SparkSession, source: Topic, dictionary: DataFrame,
 
 # ---------------------------------------------------------------- event-time windows
 
+# How far an event's own time may lie ahead of its arrival: clock differences and time zones, no more.
+AHEAD_TOLERANCE = "1 day"
+
+
+def set_aside_ahead(rows: DataFrame, event_time: str, tolerance: str = AHEAD_TOLERANCE) -> tuple[DataFrame, DataFrame]:
+    """(rows to aggregate, rows dated more than ``tolerance`` after their ``broker_time``).
+
+    A watermark follows the latest event time. One row from the far future
+    would close every window and make all later rows late, so such rows go to
+    a table of their own before the watermark sees them.
+    """
+    ahead = F.col(event_time) > F.col("broker_time") + F.expr(f"INTERVAL {tolerance}")
+    return rows.where(~ahead), rows.where(ahead)
+
+
+def _windows_and_ahead(rows: DataFrame, ahead: DataFrame, table_path: str, checkpoint: str,
+                       trigger: dict | None) -> tuple[StreamingQuery, StreamingQuery]:
+    return (_start(_file_sink(rows, table_path, checkpoint), trigger),
+            _start(_file_sink(ahead, f"{table_path.rstrip('/')}_ahead", f"{checkpoint.rstrip('/')}_ahead"), trigger))
+
 def watermarked_hourly_temperature(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
                                    delay: str = "2 hours", trigger: dict | None = None,
-                                   max_per_trigger: int | None = None) -> StreamingQuery:
+                                   max_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Hourly per-beach temperature statistics by reading time, each hour emitted once it closes.
 
     The watermark trails the latest reading time by ``delay``; an hour is
     final (and appended) once the watermark passes its end, and readings
     arriving after that are dropped, which keeps the aggregation state bounded.
+    A second query writes readings dated well ahead of their arrival to
+    ``<table_path>_ahead``; both queries are returned.
     """
     stream = read_topic_stream(spark, source, starting_offsets="earliest", max_per_trigger=max_per_trigger)
-    ok = sensors.validate_layout_b(stream).where(
+    ok, ahead = set_aside_ahead(sensors.validate_layout_b(stream, keep_arrival=True).where(
         (F.col("timestamp_status") == OK) & (F.col("beach_status") == OK)
-        & (F.col("water_temperature_status") == OK) & ~F.isnan("water_temperature"))
+        & (F.col("water_temperature_status") == OK) & ~F.isnan("water_temperature")), "timestamp")
     hourly = ok.withWatermark("timestamp", delay).groupBy(F.window("timestamp", "1 hour").alias("w"), "beach").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("water_temperature").alias("avg_temperature"),
         F.min("water_temperature").alias("min_temperature"), F.max("water_temperature").alias("max_temperature"))
     rows = hourly.select("beach", F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"),
                          "readings", "avg_temperature", "min_temperature", "max_temperature")
-    return _start(_file_sink(rows, table_path, checkpoint), trigger)
+    return _windows_and_ahead(rows, ahead, table_path, checkpoint, trigger)
 
 
 def windowed_order_totals_stream(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
                                  window: str = "1 hour", delay: str = "2 hours", trigger: dict | None = None,
-                                 max_per_trigger: int | None = None) -> StreamingQuery:
+                                 max_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Order totals per country in tumbling windows of the orders' own time, emitted once each window closes.
 
     Order times are wall-clock texts; they are read as UTC instants. Orders
-    without a valid time have no event time and are left out.
+    without a valid time have no event time and are left out. A second query
+    writes orders dated well ahead of their arrival to ``<table_path>_ahead``;
+    both queries are returned.
     """
     stream = read_topic_stream(spark, source, max_per_trigger=max_per_trigger)
     parsed = orders.parse_orders(stream).withColumn(
         "event_time", F.to_utc_timestamp(orders.parse_order_time(F.col("order_datetime")).cast("timestamp"),
                                          F.current_timezone()))
-    timed = parsed.where(F.col("event_time").isNotNull())
+    timed, ahead = set_aside_ahead(parsed.where(F.col("event_time").isNotNull()), "event_time")
     totals = timed.withWatermark("event_time", delay).groupBy(
         F.window("event_time", window).alias("w"), "order_country_name").agg(
         F.count(F.lit(1)).alias("orders"), orders.money_sum("order_amount").alias("total_amount"))
     rows = totals.select("order_country_name", F.col("w.start").alias("window_start"),
                          F.col("w.end").alias("window_end"), "orders", "total_amount")
-    return _start(_file_sink(rows, table_path, checkpoint), trigger)
+    return _windows_and_ahead(rows, ahead, table_path, checkpoint, trigger)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shoreflow.operators import orders, routing, sensors
+from shoreflow.session import materialize
 from shoreflow.sinks.tables import write_parquet
 from shoreflow.sources.topics import Topic, read_topic
 
@@ -15,7 +16,7 @@ def sensor_quarantine_job(spark: SparkSession, source: Topic, clean_path: str, q
     Both tables are overwritten, so a rerun replaces its earlier output.
     Every input row lands in exactly one of them.
     """
-    clean, quarantined = sensors.split_quarantine(sensors.validate_layout_b(read_topic(spark, source)))
+    clean, quarantined = sensors.split_quarantine(materialize(sensors.validate_layout_b(read_topic(spark, source))))
     write_parquet(clean, clean_path, mode="overwrite")
     write_parquet(quarantined, quarantine_path, mode="overwrite")
 
@@ -28,7 +29,3 @@ def order_quarantine_job(spark: SparkSession, source: Topic, quarantine_path: st
 def word_quarantine_job(spark: SparkSession, source: Topic, quarantine_path: str) -> None:
     """Write word messages that cannot be routed, with reasons, to ``quarantine_path`` (overwritten)."""
     write_parquet(routing.bad_events(read_topic(spark, source)), quarantine_path, mode="overwrite")
-
-
-def quarantine_view(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
