@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoreflow.functions.text import is_connection_error, is_valid_utf8
 from shoreflow.functions.times import utc_date
 from shoreflow.operators.ordered import running_max
+from shoreflow.session import materialize
 from shoreflow.sources.topics import TOPIC_COLUMNS
 
 
@@ -34,7 +35,7 @@ def offset_gaps(messages: DataFrame, offsets_per_block: int = 1 << 20) -> DataFr
     For each present offset the previous present offset is a running maximum,
     computed in offset blocks so one busy partition is spread over many tasks.
     """
-    offsets = messages.select("topic", "partition", "offset").distinct()
+    offsets = materialize(messages.select("topic", "partition", "offset").distinct())
     scanned = running_max(offsets, ["topic", "partition"], "offset", F.col("offset"),
                           F.floor(F.col("offset") / F.lit(offsets_per_block)), inclusive=False,
                           out_col="previous")
@@ -50,15 +51,18 @@ def feed_health(messages: DataFrame) -> DataFrame:
     One partial + final aggregate over the message metadata and payload bytes;
     no payload is shuffled.
     """
-    return messages.groupBy("topic").agg(
+    partitions = messages.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(~is_valid_utf8(F.col("value"))).alias("invalid_utf8"),
         F.count_if(is_connection_error(F.col("value"))).alias("sentinels"),
-        F.count_distinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_broker_time"),
         F.max("timestamp").alias("last_broker_time"),
-        (F.max("offset") - F.min("offset") + 1).alias("offset_span"))
+        (F.max("offset") - F.min("offset") + 1).alias("offset_span"))  # each partition counts on its own
+    return partitions.groupBy("topic").agg(
+        *(F.sum(c).alias(c) for c in ("messages", "null_values", "invalid_utf8", "sentinels")),
+        F.count(F.lit(1)).alias("partitions"), F.min("first_broker_time").alias("first_broker_time"),
+        F.max("last_broker_time").alias("last_broker_time"), F.sum("offset_span").alias("offset_span"))
 
 
 def with_broker_date(messages: DataFrame) -> DataFrame:

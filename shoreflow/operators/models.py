@@ -8,15 +8,16 @@ whole in one task. Clustering uses MLlib's distributed k-means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoreflow.functions.numbers import is_finite
-from shoreflow.functions.times import utc_floor
+from shoreflow.functions.times import utc_date, utc_floor, utc_wall_clock
 from shoreflow.operators.validate import OK
 from shoreflow.session import materialize
 
 HOUR_MICROS = 3_600_000_000
+LAST_DAY = 2_932_896  # 9999-12-31 in days since 1970
 
 
 def hourly_means(readings_b: DataFrame) -> DataFrame:
@@ -28,31 +29,29 @@ def hourly_means(readings_b: DataFrame) -> DataFrame:
     return hourly.withColumn("hour_index", F.floor(F.unix_micros("hour_start") / F.lit(HOUR_MICROS)))
 
 
-def temperature_forecast(readings_b: DataFrame, history_hours: int = 24) -> DataFrame:
-    """Next-hour mean temperature per beach from a linear trend over its latest hourly means.
+def temperature_forecast(readings_b: DataFrame) -> DataFrame:
+    """Next-hour mean temperature per beach from a linear trend over all its hourly means.
 
-    The trend is fitted on the last ``history_hours`` hours that have
-    readings (``regr_slope``/``regr_intercept``); a beach with a single hour
+    A beach with a single hour
     is forecast flat at that hour's mean. ``holdout_error`` is the absolute
     error of the same method forecasting the latest hour from the hours
     before it, and ``naive_holdout_error`` that of repeating the previous
     hour, so each beach's forecast carries its own accuracy check.
     """
     hourly = hourly_means(readings_b)
-    recent = hourly.withColumn("_age", F.row_number().over(
-        Window.partitionBy("beach").orderBy(F.col("hour_index").desc()))).where(F.col("_age") <= history_hours + 1)
-    current = F.col("_age") <= history_hours
+    last = hourly.groupBy("beach").agg(F.max("hour_index").alias("_last"))
+    recent = hourly.join(last, "beach")
     # The same fit without the latest hour, to measure error on a held-out hour.
-    earlier = F.col("_age") > 1
+    earlier = F.col("hour_index") < F.col("_last")
 
     def only(condition, column: str):
         return F.when(condition, F.col(column))
 
     fit = recent.groupBy("beach").agg(
         F.max("hour_index").alias("last_index"), F.max("hour_start").alias("last_hour"),
-        F.count(only(current, "hour_index")).alias("hours_used"),
-        F.regr_slope(only(current, "mean_temperature"), only(current, "hour_index")).alias("slope_per_hour"),
-        F.regr_intercept(only(current, "mean_temperature"), only(current, "hour_index")).alias("intercept"),
+        F.count("hour_index").alias("hours_used"),
+        F.regr_slope("mean_temperature", "hour_index").alias("slope_per_hour"),
+        F.regr_intercept("mean_temperature", "hour_index").alias("intercept"),
         F.max_by("mean_temperature", "hour_index").alias("last_mean"),
         F.regr_slope(only(earlier, "mean_temperature"), only(earlier, "hour_index")).alias("_held_slope"),
         F.regr_intercept(only(earlier, "mean_temperature"), only(earlier, "hour_index")).alias("_held_intercept"),
@@ -92,7 +91,7 @@ def anomaly_scores(readings: DataFrame) -> DataFrame:
     # feeds once and keep the rows in the checkpoint folder.
     valid = materialize(readings.where(F.col("valid")).select(
         "layout", "partition", "offset", "beach", "event_time", *MEASURES,
-        F.hour(F.col("event_time")).alias("hour_of_day")))
+        F.hour(utc_wall_clock(F.col("event_time"))).alias("hour_of_day")))
     keys = ["beach", "hour_of_day"]
     baselines = valid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("baseline_readings"),
@@ -120,7 +119,7 @@ def beach_daily_profiles(readings_b: DataFrame) -> DataFrame:
     """
     ok = readings_b.where((F.col("timestamp_status") == OK) & (F.col("beach_status") == OK))
     finite = [F.when((F.col(f"{m}_status") == OK) & is_finite(F.col(m)), F.col(m)).alias(m) for m in MEASURES]
-    daily = ok.select("beach", F.to_date(F.col("timestamp")).alias("day"), *finite).groupBy("beach", "day").agg(
+    daily = ok.select("beach", utc_date(F.col("timestamp")).alias("day"), *finite).groupBy("beach", "day").agg(
         *[F.percentile_approx(m, 0.5, MEDIAN_ACCURACY).alias(m) for m in MEASURES])
     return daily.groupBy("beach").agg(
         F.count(F.lit(1)).alias("days"),
@@ -132,14 +131,16 @@ def beach_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Beaches grouped by standardized daily profiles with MLlib k-means."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
     features = [f"mean_{m}" for m in MEASURES] + [f"spread_{m}" for m in MEASURES]
     # One row per beach: materialize it once (a reliable checkpoint) so the
     # scaler and the k-means iterations do not re-run the validation below it.
-    complete = profiles.dropna(subset=features).checkpoint()
+    complete = materialize(profiles)
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="_raw"),
+        # A beach without a measure takes the median of the others there.
+        Imputer(inputCols=features, outputCols=[f"_{f}" for f in features], strategy="median"),
+        VectorAssembler(inputCols=[f"_{f}" for f in features], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed),
     ])
@@ -147,30 +148,30 @@ def beach_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     return model.transform(complete).select("beach", F.col("cluster").cast("int"), "days", *features)
 
 
-def battery_depletion(readings: DataFrame, service_level: float = 6.0,
-                      plausible: tuple[float, float] = (0.0, 100.0)) -> DataFrame:
+def battery_depletion(readings: DataFrame, service_level: float = 6.0) -> DataFrame:
     """When each beach's battery trend crosses ``service_level``.
 
-    A least-squares line of battery against time (days) per beach, fitted on
-    readings inside the ``plausible`` range of battery values (a reading of
-    1e9 is a sensor fault, not a charge); ``predicted_at`` is when the line
-    reaches the service level, null when the trend is flat or rising, and the
-    latest reading time when the line is already below. ``current_level`` is
-    the line's value at the beach's latest reading. The fit is a single
-    partial aggregate per beach.
+    A least-squares line per beach through the median battery value of each
+    day, so that all finite readings count but a few absurd ones (a battery of
+    1e9) do not move the line. ``predicted_at`` is when the line reaches the
+    service level, null when the trend is flat or rising, and the latest
+    reading time when the line is already below. ``current_level`` is the
+    line's value at the beach's latest reading.
     """
-    low, high = plausible
-    ok = readings.where(F.col("beach").isNotNull() & F.col("event_time").isNotNull()
-                        & F.col("battery_life").between(low, high))
-    day = F.unix_micros("event_time") / F.lit(86_400_000_000)
-    fit = ok.withColumn("_day", day).groupBy("beach").agg(
-        F.count(F.lit(1)).alias("readings"), F.max("event_time").alias("last_time"), F.max("_day").alias("_last_day"),
+    ok = readings.where(F.col("beach").isNotNull() & F.col("event_time").isNotNull() & is_finite(F.col("battery_life")))
+    time = F.unix_micros("event_time") / F.lit(86_400_000_000)
+    days = ok.withColumn("_time", time).groupBy("beach", F.floor("_time").alias("_date")).agg(
+        F.count(F.lit(1)).alias("readings"), F.max("event_time").alias("last_time"), F.max("_time").alias("_last_day"),
+        F.avg("_time").alias("_day"), F.percentile_approx("battery_life", 0.5, MEDIAN_ACCURACY).alias("battery_life"))
+    fit = days.groupBy("beach").agg(
+        F.sum("readings").alias("readings"), F.max("last_time").alias("last_time"), F.max("_last_day").alias("_last_day"),
         F.regr_slope("battery_life", "_day").alias("slope_per_day"),
         F.regr_intercept("battery_life", "_day").alias("_intercept"))
     current = F.col("_intercept") + F.col("slope_per_day") * F.col("_last_day")
     crossing_day = (F.lit(service_level) - F.col("_intercept")) / F.col("slope_per_day")
-    predicted = F.when(F.col("slope_per_day") < 0,
-                       F.timestamp_micros((F.greatest(crossing_day, F.col("_last_day"))
-                                           * F.lit(86_400_000_000)).cast("bigint")))
+    reached = F.greatest(crossing_day, F.col("_last_day"))
+    # A nearly flat trend crosses the level after the last day that a timestamp can hold.
+    predicted = F.when((F.col("slope_per_day") < 0) & (reached < LAST_DAY),
+                       F.timestamp_micros((reached * F.lit(86_400_000_000)).try_cast("bigint")))
     return fit.select("beach", "readings", "last_time", "slope_per_day", current.alias("current_level"),
                       F.lit(service_level).alias("service_level"), predicted.alias("predicted_at"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shoreflow.functions.numbers import parse_int32, parse_plain_decimal
 from shoreflow.functions.text import decode_utf8
-from shoreflow.operators.joins import broadcast_if_small
 
 ORDER_FIELDS = (
     "order_id", "order_product_name", "order_card_type", "order_amount", "order_datetime",
@@ -31,14 +30,28 @@ def split_fields(line: Column) -> Column:
     """The eight order fields of a CSV line as a struct of strings.
 
     A quoted field keeps its commas; a doubled quote inside it stands for one
-    quote, as the order-line encoder writes it.
+    quote, as the order-line encoder writes it. A quote that is never closed
+    is an ordinary character, so the line is split at every comma from there.
     """
-    return F.from_csv(line, _TEXT_SCHEMA, {"escape": '"'})
+    return F.from_csv(_close_quotes(line), _TEXT_SCHEMA, {"escape": '"'})
+
+
+# Whole fields from the start of the line, the last of which is followed by an unclosed quoted field.
+_UNCLOSED = r'^((?:(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+)?,)*+)"((?:[^"]|"")*+)$'
+
+
+def _close_quotes(line: Column) -> Column:
+    """``line`` with an unclosed quoted field written as one quoted field that ends at the next comma."""
+    rest = F.regexp_extract(line, _UNCLOSED, 2)
+    first = F.substring_index(rest, ",", 1)
+    closed = F.concat(F.regexp_extract(line, _UNCLOSED, 1), F.lit('"""'), F.replace(first, F.lit('"'), F.lit('""')), F.lit('"'),
+                      F.substring(rest, F.length(first) + 1, F.length(rest)))
+    return F.when(line.contains('"') & line.rlike(_UNCLOSED), closed).otherwise(line)
 
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, commas inside double-quoted fields excluded."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(_close_quotes(line), r'"(?:[^"]|"")*"', "")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -46,8 +59,7 @@ def parse_order_time(text: Column) -> Column:
     """Wall-clock TIMESTAMP_NTZ of ``yyyy-MM-dd[ ]HH:mm:ss`` naming a real time, else null."""
     normal = F.concat(F.regexp_extract(text, ORDER_TIME_PATTERN, 1), F.lit(" "),
                       F.regexp_extract(text, ORDER_TIME_PATTERN, 2))
-    return F.when(text.rlike(ORDER_TIME_PATTERN), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss"))
-                  .cast("timestamp_ntz"))
+    return F.when(text.rlike(ORDER_TIME_PATTERN), normal.try_cast("timestamp_ntz"))
 
 
 def typed_order_fields(line: Column) -> list[Column]:
@@ -91,12 +103,14 @@ def money_sum(c: str) -> Column:
 
     Amounts are added as decimals, so a total does not depend on the order in
     which partitions or micro-batches combine; an amount too large for the
-    decimal type is added as a double instead.
+    decimal type, and what the sixth decimal cuts off, are added as doubles.
     """
     exact = F.col(c).try_cast("decimal(28,6)")
     decimal_part = F.sum(exact).cast("double")
-    overflow_part = F.sum(F.when(exact.isNull(), F.col(c)))
-    return F.when(F.count(c) > 0, F.coalesce(decimal_part, F.lit(0.0)) + F.coalesce(overflow_part, F.lit(0.0)))
+    # Amounts of up to six decimals leave no rest, although their nearest double may differ in its last bits.
+    cut = F.col(c) - exact.cast("double")
+    rest = F.when(exact.isNull(), F.col(c)).when(F.abs(cut) > F.abs(F.col(c)) * 1e-15, cut)
+    return F.when(F.count(c) > 0, F.coalesce(decimal_part, F.lit(0.0)) + F.coalesce(F.sum(rest), F.lit(0.0)))
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
@@ -171,9 +185,17 @@ def website_order_share(orders: DataFrame) -> DataFrame:
 
 
 def split_place(place: Column) -> tuple[Column, Column]:
-    """``(city, country)`` from a ``city,country`` text; a missing part is null."""
-    return (F.nullif(F.split_part(place, F.lit(","), F.lit(1)), F.lit("")),
-            F.nullif(F.split_part(place, F.lit(","), F.lit(2)), F.lit("")))
+    """``(city, country)``: the texts before and after the first comma of ``city,country``, up to a second comma.
+
+    Nothing is trimmed; without a comma the country is null.
+    """
+    return F.split_part(place, F.lit(","), F.lit(1)), F.when(place.contains(","), F.split_part(place, F.lit(","), F.lit(2)))
+
+
+def split_places(places: DataFrame) -> DataFrame:
+    """``places`` with the ``city`` and ``country`` of its ``place`` column."""
+    city, country = split_place(F.col("place"))
+    return places.select("*", city.alias("city"), country.alias("country"))
 
 
 def encode_order_lines(orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame,
@@ -184,10 +206,10 @@ def encode_order_lines(orders: DataFrame, customer: DataFrame, nation: DataFrame
     row-count check. Customer joins orders by a shuffle on the customer key.
     """
     places = nation.select("n_nationkey", "n_regionkey", "n_name").join(
-        broadcast_if_small(region.select("r_regionkey", "r_name")), F.col("n_regionkey") == F.col("r_regionkey"))
+        region.select("r_regionkey", "r_name"), F.col("n_regionkey") == F.col("r_regionkey"))
     placed = (orders.select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate")
               .join(customer.select("c_custkey", "c_nationkey", "c_mktsegment"), F.col("o_custkey") == F.col("c_custkey"))
-              .join(broadcast_if_small(places), F.col("c_nationkey") == F.col("n_nationkey")))
+              .join(places, F.col("c_nationkey") == F.col("n_nationkey")))
     fields = F.struct(
         F.col("o_orderkey").cast("string"), F.col("c_mktsegment"), F.col("o_orderstatus"),
         F.bround(F.col("o_totalprice").cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoreflow.functions.numbers import is_finite
 from shoreflow.functions.text import decode_utf8, is_connection_error, is_valid_utf8
-from shoreflow.functions.times import parse_iso8601, truncate_to_millis, utc_floor
+from shoreflow.functions.times import parse_iso8601, truncate_to_millis, utc_floor, utc_wall_clock
 from shoreflow.operators.validate import (
     ERROR,
     FIELDS,
@@ -130,17 +130,28 @@ def split_quarantine(readings_b: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+def two_decimals(c: str) -> Column:
+    """A finite double with two decimals, rounded half to even from its shortest decimal text.
+
+    Doubles of 1e17 or more are whole numbers: their digits are followed by
+    zeros as the text's exponent says. Smaller ones have at most 17 digits
+    that count, and a decimal type keeps all of them.
+    """
+    text = F.col(c).cast("string")
+    rounded = F.bround(text.try_cast("decimal(38,20)"), 2).cast("decimal(38,2)").cast("string")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]|\.0$", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    whole = F.concat(F.when(F.col(c) < 0, "-").otherwise(""), F.rpad(digits, exponent + 1, "0"), F.lit(".00"))
+    return F.when(F.abs(F.col(c)) < 1e17, rounded).otherwise(whole)
+
+
 def relayout_lines(readings_b: DataFrame) -> DataFrame:
     """Fully valid, finite layout B readings re-encoded as layout A lines."""
     finite = all_ok() & is_finite(F.col("water_temperature")) & is_finite(F.col("turbidity")) \
         & is_finite(F.col("battery_life"))
 
-    def two_decimals(c: str) -> Column:
-        # Round half-to-even from the shortest decimal text of the double.
-        return F.bround(F.col(c).cast("string").cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string")
-
     utc_text = F.date_format(
-        F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz")),
+        utc_wall_clock(F.col("timestamp")),
         "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     line = F.concat_ws(" ", utc_text, F.col("beach"), two_decimals("water_temperature"),
                        two_decimals("turbidity"), two_decimals("battery_life"),
@@ -156,15 +167,11 @@ def encode_sensor_lines(readings: DataFrame, layout: str = "A") -> DataFrame:
     as a plain integer; a missing value is written as ``Error`` so later
     fields keep their positions. ``layout`` chooses the field order.
     """
-    def two_decimals(c: str) -> Column:
-        return F.bround(F.col(c).cast("string").cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string")
-
     def or_error(c: Column) -> Column:
         return F.coalesce(c, F.lit(ERROR))
 
     fields = {
-        "timestamp": F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                                      F.col("event_time").cast("timestamp_ntz")),
+        "timestamp": F.date_format(utc_wall_clock(F.col("event_time")),
                                    "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
         "beach": F.col("beach"),
         "water_temperature": two_decimals("water_temperature"),

@@ -101,34 +101,26 @@ def late_readings(readings_b: DataFrame, offsets_per_block: int = 1 << 16) -> Da
     return late.select("partition", "offset", "event_time", "max_prior_time", behind.alias("behind_s"))
 
 
-def _previous_distinct_time(readings: DataFrame) -> DataFrame:
-    """Distinct (beach, event_time) with the reading count and the previous distinct time."""
-    times = materialize(readings.where(F.col("beach").isNotNull() & F.col("event_time").isNotNull())
-                        .groupBy("beach", "event_time").agg(F.count(F.lit(1)).alias("n")))
-    return running_max(times, ["beach"], "event_time", F.col("event_time"), hour_block(F.col("event_time")),
-                       inclusive=False, out_col="previous_time")
-
+def sessions(readings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per beach, runs of readings with no gap above ``gap_seconds``: start, end and count.
 
-def _seconds_between(later: str, earlier: str):
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
+    Readings of the same time are counted first, inside each task.
+    """
+    times = readings.where(F.col("beach").isNotNull() & F.col("event_time").isNotNull()).groupBy("beach", "event_time").agg(
+        F.count(F.lit(1)).alias("n"))
+    # The window's end is the last reading plus the gap; a reading exactly there still belongs to it.
+    runs = times.groupBy("beach", F.session_window("event_time", f"{gap_seconds} seconds").alias("w"))
+    return runs.agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+                    F.sum("n").alias("readings")).drop("w")
 
 
 def outages(readings: DataFrame, gap_seconds: int = 3600) -> DataFrame:
-    """Consecutive distinct reading times of a beach more than ``gap_seconds`` apart."""
-    times = _previous_distinct_time(readings)
-    gap = _seconds_between("event_time", "previous_time")
-    return times.where(gap > F.lit(gap_seconds)).select(
-        "beach", F.col("previous_time").alias("gap_start"), F.col("event_time").alias("gap_end"), gap.alias("gap_s"))
+    """Consecutive distinct reading times of a beach more than ``gap_seconds`` apart.
 
-
-def sessions(readings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Per beach, runs of readings with no gap above ``gap_seconds``: start, end and count."""
-    times = _previous_distinct_time(readings)
-    starts = times.withColumn(
-        "_start", F.when(F.col("previous_time").isNull()
-                         | (_seconds_between("event_time", "previous_time") > F.lit(gap_seconds)),
-                         F.col("event_time")))
-    tagged = running_max(starts, ["beach"], "event_time", F.col("_start"), hour_block(F.col("event_time")),
-                         inclusive=True, out_col="session_start")
-    return tagged.groupBy("beach", "session_start").agg(
-        F.max("event_time").alias("session_end"), F.sum("n").alias("readings"))
+    These are the gaps between neighbouring sessions, of which a beach has few.
+    """
+    runs = sessions(readings, gap_seconds)
+    before = F.lag("session_end").over(Window.partitionBy("beach").orderBy("session_start"))
+    gap = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1e6)
+    return (runs.select("beach", before.alias("gap_start"), F.col("session_start").alias("gap_end"))
+            .where(F.col("gap_start").isNotNull()).withColumn("gap_s", gap))

@@ -69,7 +69,7 @@ LAYOUT_B = (
     FieldSpec("measurement_id", 5, "integer", strip="Beach"),
 )
 
-LAYOUTS = {"A": LAYOUT_A, "B": LAYOUT_B}
+
 
 
 def _parsed(spec: FieldSpec, token_array: Column) -> Column:

@@ -19,18 +19,18 @@ def _b_rows(beach, hours, temp_of_hour, turbidity=100.0, battery=10.0):
              turbidity, "ok", battery, "ok") for h in hours for m in (10, 20)]
 
 
-def test_forecast_matches_least_squares_on_recent_hours(spark):
+def test_forecast_matches_least_squares_on_all_hours(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     rows = _b_rows("north", range(30), lambda h: 10 + 0.5 * h) + _b_rows("south", [3], lambda h: 7.0)
     # Odd rows that must not enter the fit: bad status and NaN.
     rows.append((START, "ok", "north", "ok", None, "Error", 1.0, "ok", 1.0, "ok"))
     rows.append((START, "ok", "north", "ok", float("nan"), "ok", 1.0, "ok", 1.0, "ok"))
     out = {r.beach: r for r in models.temperature_forecast(spark.createDataFrame(rows, B_SCHEMA)).collect()}
-    hours = np.arange(6, 30)
+    hours = np.arange(30)
     means = np.array([10 + 0.5 * h - 0.0 for h in hours])
     slope, intercept = np.polyfit(hours, means, 1)
     assert math.isclose(out["north"].forecast_temperature, slope * 30 + intercept, rel_tol=1e-9)
-    assert out["north"].hours_used == 24
+    assert out["north"].hours_used == 30
     assert out["north"].holdout_error < 1e-9 and math.isclose(out["north"].naive_holdout_error, 0.5)
     assert out["south"].forecast_temperature == 7.0 and out["south"].slope_per_hour == 0.0
     assert out["south"].holdout_error is None
