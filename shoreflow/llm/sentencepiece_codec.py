@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoreflow.llm.text import _BASE, _INVERSE, _powers, mix
-from shoreflow.llm.tokenizers import WordIds, joined, share_file, tokenizer_path
+from shoreflow.llm.tokenizers import WordIds, share_file, tokenizer_path
 
 SPACE = "▁"
 MAX_WORD = 512  # longer words go to the sentencepiece library one by one
@@ -71,8 +71,8 @@ class Pieces:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, at, -1)
 
-    def merge(self, chars: np.ndarray) -> list[np.ndarray]:
-        """BPE: piece boundaries of each row after merging the best-scoring neighbours again and again."""
+    def merge(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """BPE: (rows, their piece boundaries) after merging the best-scoring neighbours again and again."""
         sums, inverse, _ = self.hash(chars)
         rows, width = chars.shape
 
@@ -80,16 +80,15 @@ class Pieces:
             at = self.find((sums[row, b] - sums[row, a]) * inverse[a])
             return np.where(at >= 0, self.scores[at], -np.inf)
 
-        done = [np.zeros(0, np.int64)] * rows
         row = np.arange(rows)
         cuts = np.tile(np.arange(width + 1), (rows, 1))  # every row still at work has as many pieces as the others
         gain = score(row[:, None], cuts[:, :-2], cuts[:, 2:])
         while len(row):
             best = gain.argmax(1) if gain.shape[1] else np.zeros(len(row), np.int64)
             going = gain[np.arange(len(row)), best] > -np.inf if gain.shape[1] else np.zeros(len(row), bool)
-            for i in np.flatnonzero(~going).tolist():
-                done[row[i]] = cuts[i].copy()
-            row, cuts, gain, best = row[going], cuts[going], gain[going], best[going]
+            if not going.all():
+                yield row[~going], cuts[~going]
+                row, cuts, gain, best = row[going], cuts[going], gain[going], best[going]
             if not len(row):
                 break
             cuts = cuts[np.arange(cuts.shape[1]) != best[:, None] + 1].reshape(len(row), -1)
@@ -97,10 +96,9 @@ class Pieces:
             for at in (best - 1, best):  # the merged piece has new neighbours on both sides
                 near = np.flatnonzero((at >= 0) & (at < gain.shape[1]))
                 gain[near, at[near]] = score(row[near], cuts[near, at[near]], cuts[near, at[near] + 2])
-        return done
 
-    def viterbi(self, chars: np.ndarray) -> list[np.ndarray]:
-        """Unigram: piece boundaries of the best-scoring path of each row."""
+    def viterbi(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Unigram: (rows, their piece boundaries) on the best-scoring path."""
         _, _, key = self.hash(chars)
         rows, width = chars.shape
         total = np.full((rows, width + 1), -np.inf)
@@ -118,43 +116,51 @@ class Pieces:
         while at.any():
             at = back[np.arange(rows), at]
             cuts[np.arange(rows), at] = True
-        return [np.flatnonzero(row) for row in cuts]
-
-    def encode(self, words: list[str], unigram: bool) -> list[list[int]]:
-        """Ids of words, each standing after one space."""
-        out: list[list[int]] = [[] for _ in words]
-        lengths = np.array([len(word) for word in words]) + 1
+        pieces = cuts.sum(1)
+        for count in np.unique(pieces).tolist():
+            same = np.flatnonzero(pieces == count)
+            yield same, np.nonzero(cuts[same])[1].reshape(len(same), count)
+
+    def encode(self, words: list[str], unigram: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, each standing after one space, one after the other, and the number of ids of each."""
+        parts: list[tuple[np.ndarray, np.ndarray]] = []  # words with equally many ids, and these ids
+        lengths = np.array([len(word) for word in words], np.int64) + 1
         for length in np.unique(lengths).tolist():
             same = np.flatnonzero(lengths == length)
             if length > MAX_WORD:
-                for i in same.tolist():
-                    out[i] = self.processor.encode(words[i])
+                parts += [(same[i:i + 1], np.array([self.processor.encode(words[k])])) for i, k in enumerate(same.tolist())]
                 continue
             step = max(1, MATRIX_CELLS // length)
             for a in range(0, len(same), step):
                 part = same[a:a + step]
                 chars = self.matrix([SPACE + words[i] for i in part.tolist()])
-                cuts = (self.viterbi if unigram else self.merge)(chars)
                 sums, inverse, _ = self.hash(chars)
-                sizes = np.array([len(c) - 1 for c in cuts])
-                row = np.repeat(np.arange(len(part)), sizes)
-                start, end = np.concatenate([c[:-1] for c in cuts]), np.concatenate([c[1:] for c in cuts])
-                at = self.find((sums[row, end] - sums[row, start]) * inverse[start])
-                ids = np.where(at >= 0, self.ids[at], -1).tolist()
-                if (at < 0).any():
-                    self._bytes(ids, chars[row, start])
-                ends = np.cumsum(sizes).tolist()
-                for i, a_, b_ in zip(part.tolist(), [0, *ends], ends):
-                    out[i] = [k for x in ids[a_:b_] for k in (x if isinstance(x, list) else (x,))]
-                    if not len(self.byte_ids):  # neighbouring unknown characters share one id
-                        out[i] = [k for k, before in zip(out[i], [None, *out[i]]) if k != self.unknown or before != k]
-        return out
-
-    def _bytes(self, ids: list, chars: np.ndarray) -> None:
-        """Put byte pieces (or the unknown id) in place of characters without a piece."""
-        for k, code in enumerate(chars.tolist()):
-            if ids[k] == -1:
-                ids[k] = self.byte_ids[list(chr(code).encode())].tolist() if len(self.byte_ids) else [self.unknown]
+                for rows, cuts in (self.viterbi if unigram else self.merge)(chars):
+                    start, end = cuts[:, :-1], cuts[:, 1:]
+                    at = self.find((sums[rows[:, None], end] - sums[rows[:, None], start]) * inverse[start])
+                    whole = (at >= 0).all(1)
+                    parts.append((part[rows[whole]], self.ids[at[whole]]))
+                    for i in np.flatnonzero(~whole).tolist():
+                        parts.append((part[rows[i:i + 1]], self._spell(at[i], chars[rows[i], start[i]])[None]))
+        sizes = np.zeros(len(words), np.int64)
+        for own, ids in parts:
+            sizes[own] = ids.shape[1]
+        starts, out = np.cumsum(sizes) - sizes, np.zeros(int(sizes.sum()), np.int64)
+        for own, ids in parts:
+            out[starts[own][:, None] + np.arange(ids.shape[1])] = ids
+        return out, sizes
+
+    def _spell(self, at: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """Ids of one word in which some characters have no piece: their bytes, or one unknown id for neighbouring ones."""
+        ids: list[int] = []
+        for k, code in zip(at.tolist(), chars.tolist()):
+            if k >= 0:
+                ids.append(int(self.ids[k]))
+            elif len(self.byte_ids):
+                ids += self.byte_ids[list(chr(code).encode())].tolist()
+            elif ids[-1:] != [self.unknown]:
+                ids.append(self.unknown)
+        return np.array(ids)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -167,11 +173,11 @@ def _pieces(model: bytes) -> Pieces:
 
 @lru_cache(maxsize=2)
 def _word_ids(model: bytes, unigram: bool) -> WordIds:
-    return WordIds(lambda words: joined(_pieces(model).encode(words, unigram)))
+    return WordIds(lambda words: _pieces(model).encode(words, unigram), limit=400_000)
 
 
 def split_words(text: str) -> list[str]:
-    """Words of a text, each without the one space that goes before it; further spaces stay at its front."""
+    """Words of a text, each without the one space that goes before it; further ones stay at its front as :data:`SPACE`."""
     text = text.replace(SPACE, " ")
     if not text:
         return []
@@ -181,11 +187,11 @@ def split_words(text: str) -> list[str]:
     words, spaces = [], 0
     for part in parts[:-1]:
         if part:
-            words.append(" " * spaces + part)
+            words.append(SPACE * spaces + part)
             spaces = 0
         else:
             spaces += 1
-    return [*words, " " * spaces + parts[-1]]
+    return [*words, SPACE * spaces + parts[-1]]
 
 
 def encode(docs: DataFrame, model: str | None = None, unigram: bool = False) -> DataFrame:
@@ -201,7 +207,7 @@ def encode(docs: DataFrame, model: str | None = None, unigram: bool = False) ->
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = [[w.replace(" ", SPACE) for w in split_words(t or "")] for t in part.column(1).to_pylist()]
+                texts = [split_words(t or "") for t in part.column(1).to_pylist()]
                 ids, counts = word_ids(texts)
                 offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
