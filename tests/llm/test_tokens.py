@@ -65,8 +65,9 @@ def test_unigram_models_use_the_best_path():
     found = sentencepiece_codec.Pieces(proto.SerializeToString())
     random.seed(8)
     words = ["".join(random.choices("abcabcx", k=random.randrange(1, 12))) for _ in range(500)]
-    for word, ids in zip(words, found.encode(words, unigram=True)):
-        assert ids == found.processor.encode(word)
+    ids, sizes = found.encode(words, unigram=True)
+    for word, own in zip(words, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert own.tolist() == found.processor.encode(word)
 
 
 def test_words_encoded_together_equal_the_tokenizer():
