@@ -148,11 +148,15 @@ def _shared_shingles(first: DataFrame) -> DataFrame:
     """
     hot = F.shiftrightunsigned("packed", 31).bitwiseAND(31)
     parts = first.withColumn("part", F.when(hot > 0, F.pmod("set_key", F.pow(F.lit(2), hot + 1).cast("long"))).otherwise(0))
-    group = Window.partitionBy("gram", "part").orderBy("set_key", "packed")
+    size = F.col("packed").bitwiseAND((1 << 31) - 1)
+    group = Window.partitionBy("gram", "part").orderBy(size, "set_key", "packed")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tied = parts.withColumns({"hub": F.min(F.struct("packed", "set_key")).over(whole), "before": F.lag("set_key").over(group),
+                              "smaller": F.lag(size).over(group), "larger": F.lead(size).over(group),
                               "low": F.min("set_key").over(whole), "high": F.max("set_key").over(whole)})
-    tied = tied.where(((F.col("part") > 0) | (hot > 0) | (F.col("low") != F.col("high"))) & ~F.col("set_key").eqNullSafe(F.col("before")))
+    # Sets link only if their sizes are close; then the next smaller or larger set with the n-gram is close too.
+    close = F.coalesce(5 * F.col("smaller") >= 4 * size, F.lit(False)) | F.coalesce(5 * size >= 4 * F.col("larger"), F.lit(False))
+    tied = tied.where(((hot > 0) | ((F.col("low") != F.col("high")) & close)) & ~F.col("set_key").eqNullSafe(F.col("before")))
     return tied.select("gram", "set_key", "packed", F.col("hub.set_key").alias("hub_key"), F.col("hub.packed").alias("hub_packed"))
 
 
