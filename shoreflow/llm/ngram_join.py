@@ -148,6 +148,7 @@ def _shared_shingles(first: DataFrame) -> DataFrame:
     """
     hot = F.shiftrightunsigned("packed", 31).bitwiseAND(31)
     parts = first.withColumn("part", F.when(hot > 0, F.pmod("set_key", F.pow(F.lit(2), hot + 1).cast("long"))).otherwise(0))
+    parts = parts.repartition("gram", "part")  # before the window, which would have its computed columns exchanged too
     size = F.col("packed").bitwiseAND((1 << 31) - 1)
     group = Window.partitionBy("gram", "part").orderBy(size, "set_key", "packed")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -219,7 +220,9 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
         run, "id long, fragment int, grams array<long>").where(F.size("grams") > 0)
     left = sets.select(F.col("id").alias("a_id"), "fragment", F.col("grams").alias("a_grams"))
     right = sets.select(F.col("id").alias("b_id"), "fragment", F.col("grams").alias("b_grams"))
-    partial = pairs.join(left, "a_id").join(right, ["b_id", "fragment"]).select(
+    # Both joins need the sets by id and fragment, so one exchange of them serves both.
+    parts = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
+    partial = parts.join(left, ["a_id", "fragment"]).join(right, ["b_id", "fragment"]).select(
         "a_id", "b_id", "total", F.size(F.array_intersect("a_grams", "b_grams")).alias("overlap"))
     overlap = partial.groupBy("a_id", "b_id", "total").agg(F.sum("overlap").alias("overlap"))
     return overlap.where("100 * overlap >= 80 * (total - overlap)").select(F.col("a_id").alias("u"), F.col("b_id").alias("v"))
