@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoreflow.functions.numbers import parse_int32, parse_plain_decimal
 from shoreflow.functions.text import decode_utf8
+from shoreflow.session import materialize
 
 ORDER_FIELDS = (
     "order_id", "order_product_name", "order_card_type", "order_amount", "order_datetime",
@@ -218,3 +219,36 @@ def encode_order_lines(orders: DataFrame, customer: DataFrame, nation: DataFrame
     line = F.to_csv(fields, {"quoteAll": "false", "escape": '"', "nullValue": "", "emptyValue": "",
                              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
     return placed.select(F.col("o_orderkey").alias("seq"), line.alias("line"))
+
+
+def country_corrections(messages: DataFrame) -> DataFrame:
+    """For each country name, the most frequent name within two edits of it that has more orders.
+
+    Case does not count as an edit. Of two names within two edits, one of three
+    equal parts of the shorter is found in the other, at most two characters
+    from its place; only names that share such a part are compared.
+    """
+    line = decode_utf8(F.col("value"))
+    names = (messages.where(F.col("value").isNotNull()).select(line.alias("line")).where(field_count(F.col("line")) == 8)
+             .select(split_fields(F.col("line")).getField("order_country_name").alias("name")).where("name is not null")
+             .groupBy("name").agg(F.count(F.lit(1)).alias("orders")))
+    names = materialize(names.withColumn("form", F.lower("name")))
+    best = F.min(F.struct((-F.col("orders")).alias("less"), "name"))
+    forms = names.groupBy("form").agg(best.alias("best"))
+    # Part k of a form of n characters starts after k * n / 3 characters.
+    parts = forms.select(F.col("form").alias("short"), F.col("best").alias("short_best"), F.length("form").alias("size"),
+                         F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("k"))
+    start, end = "cast(floor(k * size / 3) as int)", "cast(floor((k + 1) * size / 3) as int)"
+    parts = parts.withColumn("part", F.expr(f"substring(short, {start} + 1, {end} - {start})"))
+    places = (forms.select(F.col("form").alias("long"), F.col("best").alias("long_best"),
+                           F.explode(F.expr("sequence(greatest(length(form) - 2, 0), length(form))")).alias("size"))
+              .select("*", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("k"))
+              .select("*", F.explode(F.expr(f"sequence(greatest({start} - 2, 0), {start} + 2)")).alias("at"))
+              .select("long", "long_best", "size", "k", F.expr(f"substring(long, at + 1, {end} - {start})").alias("part")).distinct())
+    alike = parts.join(places, ["size", "k", "part"]).where(F.levenshtein("short", "long", 2) >= 0)
+    both = alike.select(F.col("short").alias("form"), F.col("long_best").alias("best")).union(
+        alike.select(F.col("long").alias("form"), F.col("short_best").alias("best")))
+    found = both.groupBy("form").agg(F.min("best").alias("best"))
+    return names.join(found, "form").select(
+        F.col("name").alias("order_country_name"), "orders", F.col("best.name").alias("suggested_name"),
+        (-F.col("best.less")).alias("suggested_orders")).where("suggested_orders > orders")

@@ -124,3 +124,27 @@ def outages(readings: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     gap = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1e6)
     return (runs.select("beach", before.alias("gap_start"), F.col("session_start").alias("gap_end"))
             .where(F.col("gap_start").isNotNull()).withColumn("gap_s", gap))
+
+
+def cross_check(readings: DataFrame, tolerance_seconds: int = 3600) -> DataFrame:
+    """Each layout B temperature beside the beach's latest layout A temperature of the ``tolerance_seconds`` before it.
+
+    A match lies in the same time slot of ``tolerance_seconds`` or in the one
+    before, so layout A readings go to both slots and each slot of a beach is
+    scanned alone: a beach with very many readings is spread over many tasks.
+    """
+    rows = readings.dropna(subset=["beach", "event_time", "water_temperature"])  # NaN counts as missing here
+    is_a = F.col("layout") == "A"
+    slot = F.floor(F.unix_micros("event_time") / F.lit(tolerance_seconds * 1_000_000))
+    slots = F.when(is_a, F.array(slot, slot + 1)).otherwise(F.array(slot))
+    rows = rows.select("layout", "partition", "offset", "beach", "event_time", "water_temperature", F.explode(slots).alias("slot"))
+    reading = F.when(is_a, F.struct("partition", "offset", "event_time", "water_temperature"))
+    before = Window.partitionBy("beach", "slot").orderBy("event_time", "layout", "partition", "offset")
+    seen = rows.withColumn("match", F.last(reading, ignorenulls=True).over(
+        before.rowsBetween(Window.unboundedPreceding, Window.currentRow))).where(~is_a)
+    lag = F.unix_micros("event_time") - F.unix_micros("match.event_time")
+    match = F.when(lag <= tolerance_seconds * 1_000_000, F.col("match"))
+    return seen.withColumns({"match": match, "lag": lag}).select(
+        "partition", "offset", "beach", "event_time", F.col("match.partition").alias("matched_partition"),
+        F.col("match.offset").alias("matched_offset"), F.when(F.col("match").isNotNull(), F.col("lag") / F.lit(1e6)).alias("lag_s"),
+        (F.col("water_temperature") - F.col("match.water_temperature")).alias("temperature_difference"))

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoreflow.operators.documents import DECODED_COLUMNS
+from shoreflow.operators.documents import DECODED_COLUMNS, mark_surplus
+from shoreflow.operators.flightlog import FLIGHT_FIELDS, typed_lines
 from shoreflow.operators.orders import ORDER_COLUMNS
 from shoreflow.operators.routing import KEYWORD_HITS
 from shoreflow.operators.sensors import LAYOUT_A_COLUMNS, LAYOUT_B_COLUMNS
-from shoreflow.session import run_folder
+from shoreflow.session import materialize, run_folder
 from shoreflow.sinks import tables as table_sinks
 from shoreflow.sinks.topics import header_value, read_published
 from shoreflow.sources.files import read_csv_strings
@@ -189,6 +190,41 @@ def bulk_publish(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("value").cast("string").alias("value"), F.lit(published).cast("bigint").alias("published"))
 
 
+def store_cleanup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the reading store with one document per timestamp, the others going to an archive; returns the new store.
+
+    The archive is written first and the old store is left as it is, so a job
+    that stops halfway loses nothing and can be run again.
+    """
+    run = run_folder(spark, "store_cleanup_job")
+    marked = mark_surplus(read_table(spark, base_dir, "reading_store"))
+    table_sinks.write_parquet(marked.where("surplus").drop("surplus"), f"{run}/archive", mode="overwrite")
+    table_sinks.write_parquet(marked.where("not surplus").drop("surplus"), f"{run}/store", mode="overwrite")
+    return spark.read.parquet(f"{run}/store")
+
+
+def load_flight_logs(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Load flight-log lines into a table by day, and malformed ones into a quarantine table.
+
+    Both tables are also partitioned by source file, so loading a file again
+    replaces its rows and leaves those of other files alone.
+    """
+    rows = materialize(typed_lines(lines))
+    good = rows.where("not malformed").drop("line", "malformed").withColumn("log_day", F.to_date("log_time"))
+    bad = rows.where("malformed").select("file_name", "line_id", "line")
+    for part, path, keys in ((good, table_path, ("log_day", "file_name")), (bad, quarantine_path, ("file_name",))):
+        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def flight_log_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load flight-log lines into a typed table partitioned by day, setting malformed lines aside; returns the table."""
+    run = run_folder(spark, "flight_log_table_job")
+    load_flight_logs(read_table(spark, base_dir, "flight_log_lines"), f"{run}/table", f"{run}/quarantine")
+    schema = """line_id BIGINT, log_time TIMESTAMP_NTZ, drone_serial STRING, lat DOUBLE, lon DOUBLE, alt_m DOUBLE,
+                speed_mps DOUBLE, battery_pct INT, status STRING"""
+    return spark.read.schema(schema).parquet(f"{run}/table").select("line_id", *FLIGHT_FIELDS)
+
+
 def load_csv_to_jdbc(spark: SparkSession, csv_path: str, url: str | None = None, table: str | None = None,
                      properties: dict[str, str] | None = None) -> DataFrame:
     """Read CSV files as all-string columns and, with a database ``url``, overwrite ``table`` with them."""

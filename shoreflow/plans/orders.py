@@ -65,3 +65,8 @@ def encode_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Warehouse orders rendered as order-feed lines."""
     return O.encode_order_lines(read_table(spark, base_dir, "orders"), read_table(spark, base_dir, "customer"),
                                 read_table(spark, base_dir, "nation"), read_table(spark, base_dir, "region"))
+
+
+def country_name_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country names that look like misspellings of a more common one, with that name."""
+    return O.country_corrections(read_feed(spark, base_dir, "order_feed"))

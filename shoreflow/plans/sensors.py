@@ -178,3 +178,8 @@ def sensor_outages(spark: SparkSession, base_dir: str) -> DataFrame:
 def beach_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of each beach's readings with no gap above thirty minutes."""
     return timeseries.sessions(unified_sensor_table(spark, base_dir), gap_seconds=1800)
+
+
+def sensor_cross_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each layout B temperature compared with the beach's latest layout A temperature of the hour before."""
+    return timeseries.cross_check(unified_sensor_table(spark, base_dir))
