@@ -2,10 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 Masking these is not enough if the words around them are enough to tell whose
-they were. How much a word reveals is estimated from the corpus: the pointwise
-mutual information between the word and a protected value, as a share of the
-value's own information. A word that tells at least ``DISCLOSURE`` of it is
-removed beside the value too.
+they were. How much a word reveals is estimated from the documents that hold both:
+the pointwise mutual information between the word and a protected value, as a
+share of the value's own information. A word that tells at least ``DISCLOSURE``
+of any value is removed from every document.
 
 Everything is built-in Spark functions; positions are code points, end exclusive.
 """
@@ -34,10 +34,9 @@ RULES = {
     "phone": f"length({_DIGITS}) between 9 and 15",
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
-CONTEXT_CHARS = 60
-TERM = r"(?<=[^\p{L}])\p{L}{3,}+(?=[^\p{L}])"
+WORD = r"\p{L}{3,}+"
 DISCLOSURE = 0.8
-MIN_CONTEXTS = 3  # fewer different contexts of a value are no ground for an estimate
+FILTER_BITS = 24
 
 
 def _quoted(pattern: str) -> str:
@@ -45,12 +44,12 @@ def _quoted(pattern: str) -> str:
 
 
 def matches(text: str, pattern: str) -> str:
-    """SQL for the leftmost non-overlapping matches in ``text`` as structs of start, end and value.
+    """SQL for the leftmost non-overlapping matches of ``pattern``, SQL too, in ``text`` as structs of start, end and value.
 
     A match begins after all matches and gaps before it; gaps come from splitting at the same pattern.
     """
-    return f"""aggregate(regexp_extract_all({text}, {_quoted(pattern)}, 0),
-        named_struct('i', 0, 'at', 0, 'gaps', split({text}, {_quoted(pattern)}, -1),
+    return f"""aggregate(regexp_extract_all({text}, {pattern}, 0),
+        named_struct('i', 0, 'at', 0, 'gaps', split({text}, {pattern}, -1),
                      'out', cast(array() as array<struct<start: int, end: int, value: string>>)),
         (a, m) -> named_struct('i', a.i + 1, 'at', a.at + length(a.gaps[a.i]) + length(m), 'gaps', a.gaps,
             'out', concat(a.out, array(named_struct('start', a.at + length(a.gaps[a.i]),
@@ -62,64 +61,74 @@ def base_spans(text: str = "text") -> Column:
     """All pattern matches of a text that pass their kind's rule, as structs of kind, start, end and value."""
     parts = []
     for kind in KINDS:
-        found = f"filter({matches(text, PATTERNS[kind])}, x -> {RULES[kind]})"
+        found = f"filter({matches(text, _quoted(PATTERNS[kind]))}, x -> {RULES[kind]})"
         tagged = f"transform({found}, x -> named_struct('kind', '{kind}', 'start', x.start, 'end', x.end, 'value', x.value))"
         needed = f"contains({text}, '{NEEDED[kind]}')" if kind in NEEDED else f"{text} rlike '[0-9][0-9 -]{{11,}}[0-9]'"
         parts.append(f"if({needed}, {tagged}, cast(array() as array<struct<kind: string, start: int, end: int, value: string>>))")
     return F.expr(f"concat({', '.join(parts)})")
 
 
-def _context(spans: str = "spans") -> Column:
-    """Words near each protected value, outside all protected values, with the value and a hash of the surroundings."""
-    side = lambda start, length: f"""transform({matches(f"substring(padded, {start} + 1, {length})", TERM)},
-        t -> named_struct('entity', concat(s.kind, ':', s.value), 'term', lower(t.value),
-                          'place', xxhash64(substring(padded, greatest(s.start - {CONTEXT_CHARS}, 0) + 1, {2 * CONTEXT_CHARS})),
-                          'start', t.start + {start} - 1, 'end', t.end + {start} - 1))"""
-    first = f"greatest(s.start - {CONTEXT_CHARS}, 0)"
-    return F.expr(f"""filter(flatten(transform({spans}, s -> concat(
-        {side(first, f"s.start + 2 - {first}")}, {side("s.end", CONTEXT_CHARS)}))),
-        t -> not exists({spans}, s -> t.start < s.end and t.end > s.start))""")
-
-
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _words(text: str) -> Column:
+    return F.array_distinct(F.expr(f"regexp_extract_all({text}, {_quoted(WORD)}, 0)"))
+
+
 def find(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``row_key``, ``spans`` and ``context`` of each document, kept in the checkpoint folder."""
-    texts = docs.select("doc_id", _row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
+    """``row_key``, ``spans`` and distinct lower-case ``words`` of the documents with protected values, kept in the checkpoint folder."""
+    texts = docs.where("text is not null").select(_row_key().alias("row_key"), "text")
     # A one-row generator stands between the steps, so that no pattern runs again for each use of its result.
-    spans = texts.select("doc_id", "row_key", "text", F.explode(F.array(base_spans())).alias("spans"))
-    padded = F.when(F.size("spans") > 0, F.concat(F.lit(" "), "text", F.lit(" ")))
-    spans = spans.select("doc_id", "row_key", "spans", padded.alias("padded"))
-    return materialize(spans.select("doc_id", "row_key", "spans", F.when(F.size("spans") > 0, _context()).alias("context")))
+    spans = texts.select("row_key", "text", F.explode(F.array(base_spans())).alias("spans")).where(F.size("spans") > 0)
+    return materialize(spans.select("row_key", "spans", _words("lower(text)").alias("words")))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """``entity`` and ``term`` of words that reveal a protected value, with the share that they reveal.
+    """``term``: the lower-case words that reveal at least a share of ``disclosure`` of some protected value.
 
-    Documents are counted over the whole corpus. Only words seen beside a
-    value in ``MIN_CONTEXTS`` different contexts are judged.
+    The chance of a value given a word is smoothed by one more document with
+    the word, which holds the value as often as any document does. So a word
+    seen once is judged too, and counts for less than one seen often.
     """
-    near = found.select("row_key", F.inline("context"))
-    together = near.groupBy("entity", "term").agg(F.countDistinct("row_key").alias("together"), F.countDistinct("place").alias("contexts"))
-    together = together.where(F.col("contexts") >= MIN_CONTEXTS)
-    values = found.select("row_key", F.inline("spans")).groupBy(F.concat("kind", F.lit(":"), "value").alias("entity")).agg(
-        F.countDistinct("row_key").alias("entity_docs"))
-    words = docs.select(F.explode(F.array_distinct(F.expr(r"regexp_extract_all(lower(text), r'\p{L}{3,}+', 0)"))).alias("term"))
-    term_docs = words.groupBy("term").agg(F.count("*").alias("term_docs"))
-    total = found.count()
-    shared = F.log(F.col("together") * total / (F.col("term_docs") * F.col("entity_docs")))
-    share = F.try_divide(shared, F.log(total / F.col("entity_docs")))
-    return (together.join(values, "entity").join(term_docs, "term").select("entity", "term", share.alias("disclosure"))
-            .where(F.col("disclosure") >= disclosure))
-
-
-def disclosing_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``row_key`` and ``terms`` (spans of revealing words beside the values they reveal) of the documents that have any."""
-    near = found.select("row_key", F.inline("context"))
-    hits = near.join(revealing_terms(docs, found), ["entity", "term"])
-    return hits.groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
+    values = found.select("row_key", F.explode(F.array_distinct(F.expr("transform(spans, s -> concat(s.kind, ':', s.value))"))).alias("value"))
+    # Values of the same documents share all their counts, so one stands for all: a long list of addresses is judged once.
+    alike = values.groupBy("value").agg(F.struct(F.count("*").alias("docs"), F.sum(F.col("row_key").cast("decimal(38,0)")).alias("rows")).alias("group"))
+    groups = values.join(alike, "value").groupBy("row_key").agg(F.collect_set("group").alias("groups"))
+    near = found.select("row_key", "words").join(groups, "row_key").select(F.explode("groups").alias("group"), "words")
+    together = near.select("group", F.explode("words").alias("term")).groupBy("group", "term").agg(F.count("*").alias("together"))
+    term_docs = docs.select(F.explode(_words("lower(text)")).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
+    chance = F.col("group.docs") / F.lit(docs.count())
+    share = 1 - F.try_divide(F.log((F.col("together") + chance) / (F.col("term_docs") + 1)), F.log(chance))
+    return together.join(term_docs, "term").where(share >= disclosure).select("term").distinct()
+
+
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``row_key`` and ``terms``, as they are written there, of the documents that hold any of ``terms``."""
+    slot = lambda word: F.pmod(F.xxhash64(word), F.lit(1 << FILTER_BITS))
+    block, bit = (lambda s: F.shiftright(s, 6)), (lambda s: s.bitwiseAND(63).cast("int"))
+    # A filter of fixed size keeps most other words from being exchanged.
+    bits = terms.select(slot("term").alias("slot")).groupBy(block(F.col("slot")).alias("block")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("slot")))).alias("bits"))
+    words = docs.select(_row_key().alias("row_key"), F.explode(_words("text")).alias("word")).withColumn("term", F.lower("word"))
+    words = words.withColumn("slot", slot("term")).withColumn("block", block(F.col("slot")))
+    words = words.join(F.broadcast(bits), "block").where(F.bit_get("bits", bit(F.col("slot"))) == 1)
+    return words.join(terms, "term").groupBy("row_key").agg(F.collect_set("word").alias("terms"))
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with its ``text``, the ``spans`` of protected values and those of revealing words (``terms``)."""
+    found = find(docs)
+    terms = materialize(revealing_terms(docs, found))
+    marks = found.select("row_key", "spans").dropDuplicates(["row_key"]).join(_occurrences(docs, terms), "row_key", "full")
+    # The added columns travel beside the row in one struct, so that no name of ``docs`` can clash with them.
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), _row_key().alias("row_key")).join(marks, "row_key", "left")
+    rows = rows.select("row", F.col("row.text").alias("text"), "terms", F.expr(
+        "coalesce(spans, cast(array() as array<struct<kind: string, start: int, end: int, value: string>>))").alias("spans"))
+    either = rf"concat(r'(?<!\p{{L}})(?:', array_join(terms, '|'), r')(?!\p{{L}})')"
+    places = F.expr(f"""if(terms is null, cast(array() as array<struct<start: int, end: int, value: string>>),
+        filter({matches("text", either)}, t -> not exists(spans, s -> t.start < s.end and t.end > s.start)))""")
+    return rows.select("row", "text", "spans", F.explode(F.array(places)).alias("terms"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -127,30 +136,23 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no spans; repeated rows have the same ones.
     """
-    found = find(docs)
-    joined = found.join(disclosing_spans(docs, found), "row_key", "left")
     written = F.expr("transform(spans, s -> concat_ws(':', s.kind, s.start, s.end))")
-    terms = F.expr("transform(coalesce(terms, array()), t -> concat_ws(':', 'term', t.start, t.end))")
+    terms = F.expr("transform(terms, t -> concat_ws(':', 'term', t.start, t.end))")
     count = lambda kind: F.size(F.expr(f"filter(spans, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}")
-    return joined.select("doc_id", *map(count, KINDS), F.array_join(written, ",").alias("base_spans"),
-                         F.array_join(F.concat(written, terms), ",").alias("spans"))
+    return _marked(docs.select("doc_id", "text")).select("row.doc_id", *map(count, KINDS), F.array_join(written, ",").alias("base_spans"),
+                                                         F.array_join(F.concat(written, terms), ",").alias("spans"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with protected values replaced by their kind, such as ``<EMAIL>``, and revealing words by ``<TERM>``.
 
-    All columns and rows stay; texts without personal data are unchanged.
+    All columns and rows stay; texts with neither are unchanged.
     """
-    found = find(docs)
-    spans = F.expr("""array_sort(concat(transform(spans, s -> named_struct('start', s.start, 'end', s.end, 'label', upper(s.kind))),
-        transform(coalesce(terms, array()), t -> named_struct('start', t.start, 'end', t.end, 'label', 'TERM'))))""")
-    changes = (found.where(F.size("spans") > 0).dropDuplicates(["row_key"]).join(disclosing_spans(docs, found), "row_key", "left")
-               .select("row_key", spans.alias("changes")))
+    changes = F.expr("""array_sort(concat(transform(spans, s -> named_struct('start', s.start, 'end', s.end, 'label', upper(s.kind))),
+        transform(terms, t -> named_struct('start', t.start, 'end', t.end, 'label', 'TERM'))))""")
     masked = F.expr("""aggregate(changes, named_struct('at', 0, 'out', ''),
         (a, s) -> if(s.start < a.at, named_struct('at', greatest(a.at, s.end), 'out', a.out),
             named_struct('at', s.end, 'out', concat(a.out, substring(text, a.at + 1, s.start - a.at), '<', s.label, '>'))),
         a -> concat(a.out, substring(text, a.at + 1)))""")
-    # The added columns travel in one struct beside the row, so that no name of ``docs`` can clash with them.
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), _row_key().alias("row_key"), "text")
-    rows = rows.join(changes, "row_key", "left").withColumn("text", F.when(F.col("changes").isNull(), F.col("text")).otherwise(masked))
+    rows = _marked(docs).select("row", "text", changes.alias("changes")).withColumn("text", masked)
     return rows.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
