@@ -34,9 +34,9 @@ def distinct_per_document(keys: np.ndarray, docs: np.ndarray, rows: int) -> np.n
 def compression(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """zstandard ratios (raw / compressed): whole text, and the lowest and highest of its fixed chunks.
 
-    A text of up to one chunk is its own only chunk, as is a last part of at
-    least half a chunk; a shorter last part belongs to no chunk. Empty texts
-    have ratio 1.
+    A text of up to one chunk is its own only chunk. If whole chunks leave a
+    rest, the last chunk ends with the text and overlaps the one before it.
+    Empty texts have ratio 1.
     """
     packer = zstandard.ZstdCompressor(level=1, write_content_size=False, write_checksum=False)
     ratio = lambda part: len(part) / len(packer.compress(part))
@@ -48,7 +48,7 @@ def compression(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
             continue
         whole[i] = low[i] = high[i] = ratio(view[a:b])
         if b - a > CHUNK_BYTES:
-            parts = [ratio(view[k:min(k + CHUNK_BYTES, b)]) for k in range(a, b - CHUNK_BYTES // 2, CHUNK_BYTES)]
+            parts = [ratio(view[k:k + CHUNK_BYTES]) for k in (*range(a, b - CHUNK_BYTES, CHUNK_BYTES), b - CHUNK_BYTES)]
             low[i], high[i] = min(parts), max(parts)
     return whole, low, high
 
