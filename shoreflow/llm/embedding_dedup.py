@@ -3,8 +3,9 @@
 Each pass gives every vector a key of random hyperplane bits, orders all
 vectors by key, and compares each with the ones just before it. Similar vectors
 agree in most bits, so each pass brings a share of the similar pairs close
-together; the number of passes follows from the number of vectors and the share
-of pairs to be found. Verified pairs of all passes are united into components.
+together. How large this share is depends on how densely the vectors lie, so
+passes are made in rounds until a whole round hardly connects anything new.
+Verified pairs of all passes are united into components.
 
 Links are then counted exactly inside each component, block by block, so that
 the number of links does not depend on the window.
@@ -32,7 +33,7 @@ BLOCK_ROWS = 1000
 
 
 def passes_needed(vectors: int, window: int = WINDOW, similarity: float = SIMILARITY, missed: float = MISSED_SHARE) -> int:
-    """Passes after which a pair at the threshold is missed with a chance of at most ``missed``.
+    """Passes of one round: with evenly spread vectors, these miss a pair at the threshold with a chance of at most ``missed``.
 
     A pair meets in a window if its first log2(vectors / window) bits agree;
     each bit does with a chance of one minus the pair's angle over pi.
@@ -120,6 +121,25 @@ def _window_links(keyed: DataFrame, window: int, similarity: float) -> DataFrame
     return dealt.select("pass", "size", "vec_id", "embedding").mapInArrow(run, "u long, v long")
 
 
+def _components(vectors: DataFrame, passes: int, window: int, similarity: float, missed: float = MISSED_SHARE) -> DataFrame:
+    """``node`` and ``component`` of the linked vectors.
+
+    Where vectors lie densely, others stand between similar ones and a round
+    finds fewer of the pairs. New planes are then drawn for another round, until
+    one adds at most a share of ``missed`` to the connections.
+    """
+    component, connections, seed = None, 0, 11
+    while True:
+        links = _window_links(_keyed(vectors, passes, seed), window, similarity)
+        if component is not None:
+            links = links.union(component.select("node", "component"))
+        component = materialize(connected_components(links))
+        before, connections = connections, component.where("node != component").count()
+        if connections - before <= missed * connections:
+            return component
+        seed += 1
+
+
 def _count_links(members: DataFrame, similarity: float) -> DataFrame:
     """Exact number of links of each vector to others of its component, weighted by copies.
 
@@ -170,8 +190,7 @@ def similar_embeddings(embeddings: DataFrame, similarity: float = SIMILARITY, wi
     rows = rows.withColumn("content", F.when(F.col("usable"), F.xxhash64("embedding")).otherwise(F.xxhash64("vec_id")))
     kinds = materialize(rows.where("usable").groupBy("content", "embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    links = _window_links(_keyed(kinds, passes_needed(kinds.count(), window, similarity)), window, similarity)
-    component = materialize(connected_components(links))
+    component = _components(kinds, passes_needed(kinds.count(), window, similarity), window, similarity)
     members = kinds.join(component.withColumnRenamed("node", "vec_id"), "vec_id")
     counts = _count_links(members.select("component", "vec_id", "copies", "embedding"), similarity)
     kinds = (kinds.join(component.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(counts, "vec_id", "left")

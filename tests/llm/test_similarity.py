@@ -83,6 +83,20 @@ def test_similar_embeddings_equal_brute_force(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (links, want[i], want[i] == i)
 
 
+def test_similar_embeddings_in_a_dense_region_are_found(spark):
+    draw = np.random.default_rng(4)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    cloud = unit(draw.standard_normal((3000, 64)))
+    near = unit(cloud[:300] + 0.6 * unit(draw.standard_normal((300, 64))))
+    vectors = np.hstack([np.full((3300, 1), 2.0), np.vstack([cloud, near])])  # mean cosine 0.8
+    close = np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.95, 1)).tolist()
+    assert len(close) >= 250
+    want = smallest_reachable(range(len(vectors)), close)
+    docs = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in embedding_dedup.similar_embeddings(docs, window=8).collect()}
+    assert found == want
+
+
 def test_a_large_group_is_counted_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 10)
     rows = [(i, [1.0, i / 1e4, 0.0]) for i in range(100)]
