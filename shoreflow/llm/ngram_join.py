@@ -191,7 +191,7 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     apart = F.expr("aggregate(zip_with(a_parity, b_parity, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     total = F.col("a.n_shingles") + F.col("b.n_shingles")
     pairs = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(9 * apart <= total)
-                        .select("a_id", "b_id", total.alias("total")))
+                        .select("a_id", "b_id", F.col("a.set_key").alias("a_key"), F.col("b.set_key").alias("b_key"), total.alias("total")))
     wanted = pairs.select(F.explode(F.array("a_id", "b_id")).alias("id"))
     bit = F.pmod("id", F.lit(1 << FILTER_BITS)) + 1
     bits = np.zeros(1 << FILTER_BITS, bool)  # a fixed-size filter keeps most other texts from being cut into n-grams
@@ -210,21 +210,27 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
                 owner, hashes = shingle_sets(data, offsets[a:b + 1])
                 fragment = (hashes >> np.uint64(64 - FRAGMENT_BITS)).astype(np.int64)
                 count = np.bincount((owner << FRAGMENT_BITS) + fragment, minlength=(b - a) << FRAGMENT_BITS)
+                sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1)), dtype=np.uint64))
+                ends = np.cumsum(np.bincount(owner, minlength=b - a))
+                keys = (sums[ends] - sums[np.append(0, ends[:-1])]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(batch.column(0).slice(a, b - a).to_numpy(), 1 << FRAGMENT_BITS)),
+                    pa.array(np.repeat(keys, 1 << FRAGMENT_BITS)),
                     pa.array(np.tile(np.arange(1 << FRAGMENT_BITS, dtype=np.int32), b - a)),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)).astype(np.int32)), pa.array(hashes.view(np.int64)))],
-                    ["id", "fragment", "grams"])
+                    ["id", "key", "fragment", "grams"])
 
     sets = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null").mapInArrow(
-        run, "id long, fragment int, grams array<long>").where(F.size("grams") > 0)
-    left = sets.select(F.col("id").alias("a_id"), "fragment", F.col("grams").alias("a_grams"))
-    right = sets.select(F.col("id").alias("b_id"), "fragment", F.col("grams").alias("b_grams"))
-    # Both joins need the sets by id and fragment, so one exchange of them serves both.
+        run, "id long, key long, fragment int, grams array<long>").where(F.size("grams") > 0)
+    left = sets.select(F.col("id").alias("a_id"), F.col("key").alias("a_key"), "fragment", F.col("grams").alias("a_grams"))
+    right = sets.select(F.col("id").alias("b_id"), F.col("key").alias("b_key"), "fragment", F.col("grams").alias("b_grams"))
+    # Both joins need the sets by id, key and fragment, so one exchange of them serves both.
     parts = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
-    partial = parts.join(left, ["a_id", "fragment"]).join(right, ["b_id", "fragment"]).select(
-        "a_id", "b_id", "total", F.size(F.array_intersect("a_grams", "b_grams")).alias("overlap"))
-    overlap = partial.groupBy("a_id", "b_id", "total").agg(F.sum("overlap").alias("overlap"))
+    partial = parts.join(left, ["a_id", "a_key", "fragment"]).join(right, ["b_id", "b_key", "fragment"]).select(
+        "a_id", "b_id", "a_key", "b_key", "total", "fragment", F.size(F.array_intersect("a_grams", "b_grams")).alias("overlap"))
+    # Rows that repeat an id and its text give the same overlap again, which counts once.
+    pair = ["a_id", "b_id", "a_key", "b_key", "total"]
+    overlap = partial.groupBy(*pair, "fragment").agg(F.max("overlap").alias("overlap")).groupBy(*pair).agg(F.sum("overlap").alias("overlap"))
     return overlap.where("100 * overlap >= 80 * (total - overlap)").select(F.col("a_id").alias("u"), F.col("b_id").alias("v"))
 
 

@@ -59,6 +59,14 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, hot_class):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_repeated_rows_do_not_make_documents_similar(spark):
+    shared, own, other = ([f"{name}{i}" for i in range(size)] for name, size in (("s", 4000), ("a", 2000), ("b", 2000)))
+    texts = {1: shared + own, 2: shared + other, 3: own + other, 4: own + other + ["end"]}  # the first two are half alike
+    docs = spark.createDataFrame([(i, " ".join(texts[i])) for i in (1, 1, 2, 2, 3, 4)], "doc_id long, text string")
+    want = {1: 1, 2: 2, 3: 3, 4: 3}
+    assert {(r.doc_id, r.component_id) for r in ngram_join.similar_documents(docs).collect()} == set(want.items())
+
+
 def test_similar_documents_of_odd_tables(spark, odd_documents, no_documents):
     assert ngram_join.similar_documents(no_documents).count() == 0
     assert ngram_join.similar_documents(odd_documents).count() == odd_documents.count()
