@@ -23,7 +23,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")  # every run of hex digits is one match, so short runs can be skipped
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-_TERM = r"""(?:"(?:[^"\\\n]|\\.){0,4096}"|'(?:[^'\\\n]|\\.){0,4096}'|\$?\{?[A-Za-z0-9_][\w.+/=-]*\}?)"""
+_TERM = r"""(?:"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+'|\$?\{?[A-Za-z0-9_][\w.+/=-]*\}?)"""
 _STATEMENT = re.compile(rf"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?\]?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)""")
 _PART = re.compile(_TERM)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
@@ -51,24 +51,37 @@ def literal_score(literal: str) -> float:
     return min(1.0, entropy / 3) * (1.0 if kinds > 1 else 0.5)
 
 
+def _literals(parts: list) -> tuple[tuple[int, int], ...]:
+    """Distinct spans in ``parts``, which holds spans and the part lists of constants, in the order of their first use."""
+    found, seen, left = {}, set(), [parts]
+    while left:
+        part = left.pop()
+        if isinstance(part, tuple):
+            found.setdefault(part)
+        elif id(part) not in seen:
+            seen.add(id(part))
+            left.extend(reversed(part))
+    return tuple(found)
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
-    constants: dict[str, tuple[tuple[int, int], ...]] = {}
+    constants: dict[str, list] = {}  # lists refer to each other, so that a text built up step by step is not copied each time
     scores: dict[tuple[int, int], float] = {}
     literals: dict[tuple[tuple[int, int], ...], float] = {}
     for statement in _STATEMENT.finditer(text):
-        name, flows = statement[1], []
+        name, parts = statement[1], []
         for part in _PART.finditer(text, statement.start(2), statement.end(2)):
             value, start = part[0], part.start()
             if value[0] in "\"'":
-                flows.append((start + 1, part.end() - 1))
+                parts.append((start + 1, part.end() - 1))
             else:
                 known = constants.get(value.strip("${}"))
-                flows.extend(known if known else [(start, part.end())] if value[0] != "$" else [])
-        flows = tuple(dict.fromkeys(flows))[:64]  # a concatenation that repeats its parts adds nothing new
-        constants[name] = flows
+                parts.extend([known] if known else [(start, part.end())] if value[0] != "$" else [])
+        constants[name] = parts
         sensitive = name_score(name)
-        if sensitive >= MIN_SCORE and flows:
+        if sensitive >= MIN_SCORE and parts:
+            flows = _literals(parts)
             if flows not in literals:
                 literals[flows] = literal_score("".join(text[a:b] for a, b in flows))
             for span in flows:
