@@ -6,8 +6,8 @@ differencing: partial partitions are merged so that the fullest part of one
 meets the emptiest of the other, which leaves windows of nearly equal length.
 When the fullest window is over capacity, the number of windows rises.
 
-Packing works inside each input partition and needs no shuffle; at most one
-stretch's rests are held in memory.
+Packing works inside each input partition and needs no shuffle; small
+partitions are joined first. At most one stretch's rests are held in memory.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoreflow.llm.tokenizers import WordIds, joined, share_file, tokenizer_path
 
@@ -30,6 +31,7 @@ END_ID = 2
 STRETCH_WINDOWS = 128
 STRETCH_PIECES = 4096
 TEXTS_AT_ONCE = 512
+PARTITION_BYTES = 4 << 20  # smaller input partitions are joined, as each one ends in a window that is not full
 _MARKS = tuple(".,;:!?")
 # Neighbouring marks form one token run, and these letters change in lower case in ways that depend on their neighbours.
 _AS_IT_IS = re.compile("[^\\w\\s][^\\w\\s]|[_\u03a3\u0130\u0300-\u036f]")
@@ -100,7 +102,11 @@ def _encoder(model: bytes) -> WordIds:
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Plain words, with or without one mark after them, are encoded as one text and told apart by their last ids.
-        runs = np.array([1 if w.isalpha() else 2 if w[-1:] in _MARKS and w[:-1].isalpha() else 0 for w in words])
+        # The normal form decides what is plain: it spells some letters as a letter and a mark.
+        normal = tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
+        if len(normal) != len(words):  # white space inside a word
+            normal = [tokenizer.normalizer.normalize_str(w) for w in words]
+        runs = np.array([1 if w.isalpha() else 2 if w[-1:] in _MARKS and w[:-1].isalpha() else 0 for w in normal])
         plain, other = np.flatnonzero(runs), np.flatnonzero(runs == 0)
         text = " ".join([words[i] for i in plain.tolist()])
         ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
@@ -174,5 +180,6 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
         if rests:
             yield place()
 
-    return docs.select("doc_id", "text").mapInArrow(
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.select("doc_id", "text").coalesce(size // PARTITION_BYTES + 1).mapInArrow(
         run, f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

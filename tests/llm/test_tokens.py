@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 import zlib
 from collections import defaultdict
 
@@ -80,6 +81,23 @@ def test_words_encoded_together_equal_the_tokenizer():
     assert counts.tolist() == sizes.tolist() and ids.tolist() == want.tolist()
 
 
+def test_every_letter_gets_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    encode, library = packing._encoder(read("word_bpe_49k.json")), Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    letters = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalpha()]
+    texts = ["İstanbul is a city", "सड़क here", "सड\u093cक", *letters, *(f"a{c}b, {c}." for c in letters)]
+    ids, counts = encode([packing.split_words(t) for t in texts])
+    want, sizes = joined(e.ids for e in library.encode_batch(texts, add_special_tokens=False))
+    assert counts.tolist() == sizes.tolist() and ids.tolist() == want.tolist()
+
+
+def test_small_partitions_share_windows(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat('word ', 200 + int(id * 37 % 900)) as text").repartition(80)
+    sequences = packing.pack(docs).groupBy("sequence_id").agg({"length": "sum"}).collect()
+    assert sum(r[1] for r in sequences) > 0.95 * 4096 * len(sequences)
+
+
 def test_differencing_fills_windows_evenly():
     sizes = np.random.default_rng(3).integers(1, 4097, 400)
     part = packing.share_out(sizes)
