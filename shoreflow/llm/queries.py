@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreflow.llm import (embedding_dedup, ngram_join, packing, pii, quality_classifier, quality_rules, secret_scan, sentencepiece_codec, token_counts,
-                           toxicity)
+from shoreflow.llm import (embedding_dedup, filter_audit, line_dedup, ngram_join, packing, pii, quality_classifier, quality_rules, secret_scan,
+                           sentencepiece_codec, token_counts, toxicity, whitening)
 from shoreflow.sources.tables import read_table
 
 
@@ -74,3 +74,22 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     found = pii.personal_data(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", *(f"n_{kind}" for kind in pii.KINDS),
                         F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def document_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove from each language, in every order, and the good and toxic documents among it."""
+    labels = read_table(spark, base_dir, "labels").groupBy("doc_id").agg(
+        F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good"), F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("toxic"))
+    failures = filter_audit.text_failures(read_table(spark, base_dir, "documents"), part="lang")
+    return filter_audit.audit(failures.join(labels, "doc_id", "left").fillna(False, ["good", "toxic"]), "ABCDE", losses=("good", "toxic"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's coordinates on the 16 main directions of all distinct vectors, each with variance one."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))
+
+
+def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's lines, those of them that ten or more documents share, and a digest of the rest."""
+    cleaned = line_dedup.drop_shared_lines(read_table(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
