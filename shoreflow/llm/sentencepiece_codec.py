@@ -173,7 +173,7 @@ def _pieces(model: bytes) -> Pieces:
 
 @lru_cache(maxsize=2)
 def _word_ids(model: bytes, unigram: bool) -> WordIds:
-    return WordIds(lambda words: _pieces(model).encode(words, unigram), limit=400_000)
+    return WordIds(lambda words: _pieces(model).encode(words, unigram), limit=44 << 20)
 
 
 def split_words(text: str) -> list[str]:

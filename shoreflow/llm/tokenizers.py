@@ -10,6 +10,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+WORD_BYTES = 100  # what a known word takes beside its letters
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder`` (default: the environment variable ``TOKENIZER_DIR``)."""
@@ -33,25 +35,28 @@ class WordIds:
     """Token ids of texts, put together from the ids of their words.
 
     ``encode`` returns the ids of a list of new words one after the other, and
-    the number of ids of each. Known words are kept until there are more than
-    ``limit``; then the table starts afresh.
+    the number of ids of each. Known words are kept until they take more than
+    about ``limit`` bytes; then the table starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 32 << 20):
         self.encode, self.limit = encode, limit
-        self._reset()
+        self.forget()
 
-    def _reset(self) -> None:
+    def forget(self) -> None:
+        """Free the table, as at the end of a task: its process stays for other tasks."""
         self.index: dict[str, int] = {}
+        self.size = 0
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (lists of words) one after the other, and the number of ids of each text."""
         words = [word for text in texts for word in text]
-        if len(self.index) > self.limit:
-            self._reset()
+        if self.size > self.limit:
+            self.forget()
         new = list(set(words).difference(self.index))
         if new:
+            self.size += sum(map(len, new)) + WORD_BYTES * len(new)
             ids, lengths = self.encode(new)
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
