@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoreflow.operators import archive, summaries
 from shoreflow.operators.documents import DECODED_COLUMNS, mark_surplus
 from shoreflow.operators.flightlog import FLIGHT_FIELDS, typed_lines
 from shoreflow.operators.orders import ORDER_COLUMNS
 from shoreflow.operators.routing import KEYWORD_HITS
-from shoreflow.operators.sensors import LAYOUT_A_COLUMNS, LAYOUT_B_COLUMNS
+from shoreflow.operators.sensors import LAYOUT_A_COLUMNS, LAYOUT_B_COLUMNS, unified_readings
 from shoreflow.session import materialize, run_folder
 from shoreflow.sinks import tables as table_sinks
 from shoreflow.sinks.topics import header_value, read_published
 from shoreflow.sources.files import read_csv_strings
-from shoreflow.sources.tables import FEEDS, feed_topic, read_table
+from shoreflow.sources.tables import FEEDS, feed_topic, read_feed, read_table
 from shoreflow.sources.topics import Topic
-from shoreflow.streaming import jobs
+from shoreflow.streaming import alerts, confirmations, document_store, history, jobs
 from shoreflow.streaming.publish import bulk_publish as publish
 
 ONCE = {"availableNow": True}
@@ -87,7 +88,7 @@ def order_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running order totals per country and city; returns each group's last emitted total."""
     run = run_folder(spark, "order_totals_job")
     run_to_end(jobs.order_totals_job(spark, feed_topic(base_dir, "order_feed"), f"{run}/checkpoint",
-                                     updates_path=f"{run}/updates", console=True, trigger=ONCE))
+                                     updates_path=f"{run}/updates", trigger=ONCE))
     return jobs.latest_group_totals(spark, f"{run}/updates")
 
 
@@ -140,6 +141,57 @@ def beach_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_sinks.batch_path(f"{run}/table", last)).select(*columns)
 
 
+def sensor_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raise an alert when a beach's layout B sensor starts to malfunction, close it when it recovers; returns all alerts."""
+    run = run_folder(spark, "sensor_alert_job")
+    run_to_end(alerts.sensor_alert_job(spark, feed_topic(base_dir, "sensor_feed_b"), f"{run}/alerts",
+                                       Topic.parquet(f"{run}/alert_topic", name=alerts.ALERT_TOPIC), f"{run}/checkpoint", trigger=ONCE))
+    return alerts.read_alerts(spark, f"{run}/alerts")
+
+
+def document_store_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follow the clean topic into a store with one document per beach and reading time; returns the store."""
+    run = run_folder(spark, "document_store_job")
+    store = document_store.reading_store(f"{run}/store")
+    run_to_end(document_store.document_store_job(spark, feed_topic(base_dir, "clean_sensor_feed"), store, f"{run}/checkpoint", trigger=ONCE))
+    return store.read(spark).select(*document_store.DOCUMENT_COLUMNS)
+
+
+def unconfirmed_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Layout A readings that no layout B reading of their beach confirms within ten minutes, reported once that is certain."""
+    run = run_folder(spark, "unconfirmed_readings_job")
+    run_to_end(confirmations.unconfirmed_readings_job(
+        spark, feed_topic(base_dir, "sensor_feed_a"), feed_topic(base_dir, "sensor_feed_b"), f"{run}/reports", f"{run}/state",
+        f"{run}/checkpoint", trigger=ONCE))
+    return spark.read.parquet(f"{run}/reports").select("partition", "offset", "beach", "event_time")
+
+
+def beach_status_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep a gapless history of each beach's sensor status, corrected by late readings; returns its periods."""
+    run = run_folder(spark, "beach_status_history_job")
+    run_to_end(history.beach_status_history_job(spark, feed_topic(base_dir, "sensor_feed_b"), f"{run}/history", f"{run}/checkpoint", trigger=ONCE))
+    return history.read_history(spark, f"{run}/history")
+
+
+def archive_repair_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check the order archive against its topic and write a repaired one; returns each wrong message.
+
+    The repaired archive goes to a new folder and the old one is left as it is.
+    """
+    run = run_folder(spark, "archive_repair_job")
+    topic = read_feed(spark, base_dir, "order_feed")
+    table_sinks.write_parquet(archive.repaired_archive(topic), f"{run}/archive", mode="overwrite")
+    return archive.archive_findings(topic, read_feed(spark, base_dir, "order_archive"))
+
+
+def period_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write small daily summaries of the readings of both layouts; returns weekly answers read from them alone."""
+    run = run_folder(spark, "period_summary_job")
+    summaries.write_summaries(unified_readings(read_feed(spark, base_dir, "sensor_feed_a"), read_feed(spark, base_dir, "sensor_feed_b")),
+                              f"{run}/summaries")
+    return summaries.weekly_answers(spark.read.schema(summaries.SUMMARY).parquet(f"{run}/summaries"))
+
+
 def clean_topic_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the decoded clean topic in a table partitioned by reading date."""
     run = run_folder(spark, "clean_topic_to_table")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoreflow.operators import orders as O
+from shoreflow.operators.reach import customer_reach
 from shoreflow.sources.tables import feed_topic, read_feed, read_table
 from shoreflow.session import run_folder
 from shoreflow.streaming.quarantine import order_quarantine_job
@@ -70,3 +71,8 @@ def encode_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def country_name_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country names that look like misspellings of a more common one, with that name."""
     return O.country_corrections(read_feed(spark, base_dir, "order_feed"))
+
+
+def customer_reach_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and different customers for every combination of year, country and priority, with all subtotals."""
+    return customer_reach(*(read_table(spark, base_dir, name) for name in ("orders", "customer", "nation")))

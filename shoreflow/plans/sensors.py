@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreflow.operators import documents, sensors, timeseries
+from shoreflow.operators import alerts, documents, ranks, sensors, spans, timeseries
 from shoreflow.operators.sensors import LAYOUT_A_COLUMNS, LAYOUT_B_COLUMNS
 from shoreflow.sources.tables import feed_topic, read_feed, read_table
 from shoreflow.session import run_folder
@@ -183,3 +183,21 @@ def beach_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_cross_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each layout B temperature compared with the beach's latest layout A temperature of the hour before."""
     return timeseries.cross_check(unified_sensor_table(spark, base_dir))
+
+
+def readings_during_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Layout A readings that arrived while their beach's layout B sensor had an open malfunction alert."""
+    readings = readings_a(spark, base_dir, keep_arrival=True).where(F.col("beach").isNotNull()).select(
+        "partition", "offset", "beach", F.col("broker_time").alias("arrived_at"))
+    open_alerts = alerts.malfunction_alerts(readings_b(spark, base_dir, keep_arrival=True)).select(
+        "beach", F.col("opened_at").alias("start"), F.col("closed_at").alias("end"), "partition", "offset")
+    found = spans.within_spans(readings, open_alerts, by="beach", at="arrived_at")
+    return found.select("partition", "offset", "beach", "arrived_at", F.col("span.partition").alias("alert_partition"),
+                        F.col("span.offset").alias("alert_offset"),
+                        ((F.unix_micros("arrived_at") - F.unix_micros("span.start")) / F.lit(1e6)).alias("open_s"))
+
+
+def temperature_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reading's water temperature with its exact percentile among the readings of both layouts."""
+    readings = unified_sensor_table(spark, base_dir).select("layout", "partition", "offset", "water_temperature")
+    return ranks.with_percentile(readings.where(F.col("water_temperature").isNotNull() & ~F.isnan("water_temperature")), "water_temperature")

@@ -28,8 +28,8 @@ from shoreflow.operators.validate import OK
 from shoreflow.functions.times import utc_date
 from shoreflow.operators.timeseries import ARRIVAL
 from shoreflow.session import materialize
-from shoreflow.sinks.tables import (Snapshots, batch_path, latest_batch, read_batches, write_batch, write_documents,
-                                    write_parquet)
+from shoreflow.sinks.documents import replace_documents
+from shoreflow.sinks.tables import Snapshots, batch_path, latest_batch, of_days, read_batches, write_batch, write_parquet
 from shoreflow.sinks.topics import as_messages, lineage_headers, stream_messages, write_messages
 from shoreflow.sources.topics import Topic, read_topic, read_topic_stream
 
@@ -40,7 +40,7 @@ ORDER_TRIGGER = {"processingTime": "5 seconds"}
 WORD_TRIGGER = {"processingTime": "60 seconds"}
 
 
-def _start(writer, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+def start(writer, trigger: dict | None, name: str | None = None) -> StreamingQuery:
     if trigger:
         writer = writer.trigger(**trigger)
     if name:
@@ -61,7 +61,7 @@ def sensor_table_job(spark: SparkSession, source: Topic, table_path: str, checkp
     """Replay the layout A topic and append every validated reading to a Parquet table."""
     stream = read_topic_stream(spark, source, starting_offsets="earliest", max_per_trigger=max_per_trigger)
     readings = sensors.validate_layout_a(stream)
-    return _start(_file_sink(readings, table_path, checkpoint), trigger, None)
+    return start(_file_sink(readings, table_path, checkpoint), trigger, None)
 
 
 def sensor_archive_job(spark: SparkSession, source: Topic, archive_path: str) -> None:
@@ -79,7 +79,7 @@ def sensor_clean_job(spark: SparkSession, source: Topic, clean_topic: Topic, che
     readings = sensors.validate_layout_b(stream)
     messages = as_messages(readings, documents.clean_document(readings), clean_topic.name,
                            headers=lineage_headers(F.col("partition"), F.col("offset")))
-    return _start(stream_messages(messages, clean_topic, checkpoint), trigger)
+    return start(stream_messages(messages, clean_topic, checkpoint), trigger)
 
 
 def clean_topic_to_table(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
@@ -88,14 +88,14 @@ def clean_topic_to_table(spark: SparkSession, source: Topic, table_path: str, ch
     stream = read_topic_stream(spark, source, max_per_trigger=max_per_trigger)
     decoded = documents.decode_clean_json(stream).select(*documents.DECODED_COLUMNS)
     dated = decoded.withColumn("ts_date", utc_date(F.col("ts")))
-    return _start(_file_sink(dated, table_path, checkpoint, ["ts_date"]), trigger)
+    return start(_file_sink(dated, table_path, checkpoint, ["ts_date"]), trigger)
 
 
 def order_topic_to_table(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
                          trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
     """Land parsed orders in a Parquet table."""
     stream = read_topic_stream(spark, source, max_per_trigger=max_per_trigger)
-    return _start(_file_sink(orders.parse_orders(stream), table_path, checkpoint), trigger)
+    return start(_file_sink(orders.parse_orders(stream), table_path, checkpoint), trigger)
 
 
 def raw_topic_archive(spark: SparkSession, sources: list[Topic], archive_path: str, checkpoint: str,
@@ -108,7 +108,7 @@ def raw_topic_archive(spark: SparkSession, sources: list[Topic], archive_path: s
     streams = [feeds.with_broker_date(read_topic_stream(spark, t, starting_offsets="earliest",
                                                         max_per_trigger=max_per_trigger)) for t in sources]
     union = reduce(DataFrame.unionByName, streams)
-    return _start(_file_sink(union, archive_path, checkpoint, ["topic", "broker_date"]), trigger)
+    return start(_file_sink(union, archive_path, checkpoint, ["topic", "broker_date"]), trigger)
 
 
 # ---------------------------------------------------------------- store and dedup
@@ -118,15 +118,15 @@ def _doc_id(partition, offset):
     return F.lower(F.concat(F.lpad(F.hex(partition.cast("bigint")), 8, "0"), F.lpad(F.hex(offset), 16, "0")))
 
 
-def store_key_view(spark: SparkSession, keys_path: str, before_batch: int, days: list) -> DataFrame:
-    """Stored keys of the given UTC days plus the Error key, from batches before ``before_batch``.
+def store_key_view(spark: SparkSession, keys_path: str, before_batch: int, days: DataFrame) -> DataFrame:
+    """Stored keys of the given UTC days (``key_day``) plus the Error key, from batches before ``before_batch``.
 
-    The day list becomes a partition filter, so only those days' key files
+    Keys are in folders by day, and joined by day, so only those days' files
     are read.
     """
     keys = read_batches(spark, keys_path, schema="ts_ms BIGINT, is_error BOOLEAN, batch_id INT, key_day DATE",
                         before=before_batch)
-    return keys.where(F.col("key_day").isin(days) | F.col("key_day").isNull())
+    return of_days(keys, days, "key_day", ["key_day"]).unionByName(keys.where(F.col("key_day").isNull()))
 
 
 def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFrame, store_path: str,
@@ -146,7 +146,7 @@ def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFra
     write is batch-versioned and the key view leaves out the batch being
     written, so a replayed batch reproduces the same output instead of
     finding its own documents. ``document_sink`` (arguments of
-    :func:`write_documents`) also sends the documents to a document store.
+    :func:`replace_documents`) also sends the documents, with a column for each field, to a document store.
     """
     keys_path = keys_path or f"{store_path.rstrip('/')}_keys"
     if latest_batch(spark, keys_path) is None:
@@ -157,8 +157,7 @@ def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFra
         session = batch.sparkSession
         readings = sensors.validate_layout_b(batch, keep_arrival=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            days = [r.day for r in readings.select(documents.key_day(F.unix_millis("timestamp")).alias("day"))
-                    .where(F.col("day").isNotNull()).distinct().collect()]
+            days = readings.select(documents.key_day(F.unix_millis("timestamp")).alias("key_day")).distinct()
             keys = store_key_view(session, keys_path, batch_id, days)
             firsts = documents.first_per_timestamp(documents.unseen_keys(readings, keys))
             write_batch(firsts, output_path, batch_id)
@@ -171,8 +170,8 @@ def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFra
         docs = kept.select(_doc_id(F.col("partition"), F.col("offset")).alias("_id"),
                            documents.clean_document(kept).alias("doc"))
         write_batch(docs, store_path, batch_id)
-        if document_sink:  # replaces by _id, as a replayed batch sends its documents again
-            write_documents(docs, **document_sink)
+        if document_sink:
+            replace_documents(documents.document_fields(session.read.parquet(batch_path(store_path, batch_id))), batch_id=batch_id, **document_sink)
         messages = as_messages(kept, documents.clean_document(kept), clean_topic.name,
                                headers=lineage_headers(F.col("partition"), F.col("offset")))
         if clean_topic.fmt == "kafka":
@@ -181,7 +180,7 @@ def sensor_store_job(spark: SparkSession, source: Topic, existing_store: DataFra
             write_batch(messages, clean_topic.path, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def dedup_within_watermark(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
@@ -200,7 +199,7 @@ def dedup_within_watermark(spark: SparkSession, source: Topic, table_path: str,
     readings = sensors.validate_layout_b(stream, keep_arrival=True)
     keyed = readings.withColumn("ts_ms", F.when(F.col("timestamp_status") == OK, F.unix_millis(F.col("timestamp"))))
     deduped = keyed.withWatermark("broker_time", delay).dropDuplicatesWithinWatermark(["ts_ms"])
-    return _start(_file_sink(deduped.drop("ts_ms", "broker_time"), table_path, checkpoint), trigger)
+    return start(_file_sink(deduped.drop("ts_ms", "broker_time"), table_path, checkpoint), trigger)
 
 
 # ---------------------------------------------------------------- series and upserts
@@ -229,7 +228,7 @@ def temperature_series_job(spark: SparkSession, source: Topic, snapshot_path: st
         snapshots.write(candidates.orderBy(*order).limit(n), batch_id)
 
     writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def beach_status_upsert(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
@@ -259,18 +258,18 @@ def beach_status_upsert(spark: SparkSession, source: Topic, table_path: str, che
         versions.write(table, batch_id)
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(process)
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 # ---------------------------------------------------------------- orders and words
 
 def order_totals_job(spark: SparkSession, source: Topic, checkpoint: str, updates_path: str | None = None,
-                     console: bool = True, trigger: dict | None = ORDER_TRIGGER,
+                     console: int = 1000, trigger: dict | None = ORDER_TRIGGER,
                      max_per_trigger: int | None = None) -> StreamingQuery:
     """Running order totals per country and city, emitting only the groups each trigger touched.
 
-    State never expires. Each trigger's updated groups are printed in full
-    (``console``) and, with ``updates_path``, written under the batch id so
+    State never expires. Up to ``console`` of each trigger's updated groups are
+    printed, untruncated. With ``updates_path`` all of them are written under the batch id, so
     the latest total of every group can be read back.
     """
     stream = read_topic_stream(spark, source, starting_offsets="latest", max_per_trigger=max_per_trigger) \
@@ -281,13 +280,11 @@ def order_totals_job(spark: SparkSession, source: Topic, checkpoint: str, update
         if updates_path:
             write_batch(updated, updates_path, batch_id)
             updated = updated.sparkSession.read.parquet(batch_path(updates_path, batch_id))
-        elif console:
-            updated = materialize(updated)  # counted and printed, but computed once
         if console:
-            updated.show(max(1, updated.count()), truncate=False)
+            updated.show(console, truncate=False)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(process)
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def latest_group_totals(spark: SparkSession, updates_path: str) -> DataFrame:
@@ -356,7 +353,7 @@ def word_routing_job(spark: SparkSession, source: Topic, dictionary: DataFrame,
     routed = routing.route(events, dictionary)
     messages = as_messages(routed, routing.routed_json(), F.col("out_topic"),
                            headers=lineage_headers(F.col("partition"), F.col("offset")))
-    return _start(stream_messages(messages, out_topic, checkpoint), trigger)
+    return start(stream_messages(messages, out_topic, checkpoint), trigger)
 
 
 # ---------------------------------------------------------------- event-time windows
@@ -378,8 +375,8 @@ def set_aside_ahead(rows: DataFrame, event_time: str, tolerance: str = AHEAD_TOL
 
 def _windows_and_ahead(rows: DataFrame, ahead: DataFrame, table_path: str, checkpoint: str,
                        trigger: dict | None) -> tuple[StreamingQuery, StreamingQuery]:
-    return (_start(_file_sink(rows, table_path, checkpoint), trigger),
-            _start(_file_sink(ahead, f"{table_path.rstrip('/')}_ahead", f"{checkpoint.rstrip('/')}_ahead"), trigger))
+    return (start(_file_sink(rows, table_path, checkpoint), trigger),
+            start(_file_sink(ahead, f"{table_path.rstrip('/')}_ahead", f"{checkpoint.rstrip('/')}_ahead"), trigger))
 
 def watermarked_hourly_temperature(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
                                    delay: str = "2 hours", trigger: dict | None = None,

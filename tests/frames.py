@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 
 TABLES = ("sensor_feed_a", "sensor_feed_b", "clean_sensor_feed", "order_feed", "word_feed", "topic_keywords",
-          "reading_store", "flight_log_lines", "orders", "customer", "nation", "region")
+          "reading_store", "order_archive", "flight_log_lines", "orders", "customer", "nation", "region")
 
 
 def data_dir(name: str) -> str:

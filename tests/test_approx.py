@@ -59,3 +59,50 @@ def test_top_words_cover_heavy_hitters(spark):
     assert len(top) <= 100
     assert all(w in top for w, c in counts.items() if c > 0.01 * total)
     assert all(abs(c - counts[w]) <= 0.001 * total for w, c in top.items())
+
+
+def test_top_words_stay_within_bounds_when_words_outnumber_the_summary(spark):
+    from shoreflow.operators.approx import heavy_hitters
+
+    # 60,000 different words, a few of them frequent; and the same number of words, all alike.
+    skewed = spark.range(300_000).selectExpr("concat('w', if(id % 3 = 0, id % 20, id % 60000)) as word").repartition(5)
+    flat = spark.range(300_000).selectExpr("concat('w', id % 60000) as word").repartition(5)
+    for words_of in (skewed, flat):
+        counts = {r.word: r.n for r in words_of.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
+        top = {r.word: r.est_count for r in heavy_hitters(words_of, "word", tracked=8192).collect()}
+        assert {w for w, n in counts.items() if n > 3000} <= set(top) and len(top) <= 100
+        assert all(abs(n - counts[w]) <= 300 for w, n in top.items())
+    assert heavy_hitters(flat.limit(0), "word").count() == 0
+
+
+def test_weekly_answers_come_from_daily_summaries(spark, tmp_path):
+    from shoreflow.operators import summaries
+    from shoreflow.plans import jobs
+
+    base = data_dir("odd")
+    exact, ids = {}, {}
+    for r in sensors.unified_sensor_table(spark, base).where("beach is not null and event_time is not null").select(
+            "beach", F.to_date(F.date_trunc("week", "event_time")).alias("week"), "measurement_id", "water_temperature").collect():
+        exact.setdefault((r[0], r[1]), []).append(r[3])
+        ids.setdefault((r[0], r[1]), set()).add(r[2])
+    answers = jobs.period_summary_job(spark, base).collect()
+    assert {(r.beach, r.week_start) for r in answers} == set(exact)
+    for r in answers:
+        key = (r.beach, r.week_start)
+        values = sorted(t for t in exact[key] if t is not None and not math.isnan(t))
+        assert r.readings == len(exact[key]) and abs(r.est_distinct_ids - len(ids[key] - {None})) <= 0.05 * len(ids[key] - {None})
+        if not values:
+            assert r.median_temperature is None
+            continue
+        n, low = len(values), values.index(r.median_temperature) + 1
+        assert low - 0.01 * n <= math.ceil(n / 2) <= low + values.count(r.median_temperature) - 1 + 0.01 * n
+
+    # New readings of a day replace its summary alone.
+    readings = spark.sql("""select 'north' as beach, timestamp'2026-05-04' + make_dt_interval(id) as event_time, id as measurement_id,
+                            double('nan') as water_temperature from range(3)""")
+    summaries.write_summaries(readings, str(tmp_path))
+    kept = {f.name: f.stat().st_mtime_ns for f in tmp_path.glob("day=2026-05-0[46]/*.parquet")}
+    summaries.write_summaries(readings.union(readings).where("event_time = timestamp'2026-05-05'"), str(tmp_path))
+    assert {f.name: f.stat().st_mtime_ns for f in tmp_path.glob("day=2026-05-0[46]/*.parquet")} == kept
+    week = summaries.weekly_answers(spark.read.schema(summaries.SUMMARY).parquet(str(tmp_path))).first()
+    assert (week.readings, round(week.est_distinct_ids), week.median_temperature) == (4, 3, None)

@@ -183,10 +183,10 @@ def test_store_key_view_reads_only_the_touched_days(spark, tmp_path):
     keys = spark.createDataFrame([(1777593600000, False), (1777680000000, False), (1777766400000, False),
                                   (None, True)], "ts_ms BIGINT, is_error BOOLEAN")
     write_batch(key_table(keys), keys_path, -1, partition_by=["key_day"])
-    view = jobs.store_key_view(spark, keys_path, 0, [date(2026, 5, 2)])
+    view = jobs.store_key_view(spark, keys_path, 0, spark.createDataFrame([(date(2026, 5, 2),)], "key_day DATE"))
     assert {(r.ts_ms, r.is_error) for r in view.collect()} == {(1777680000000, False), (None, True)}
     plan = view._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "key_day" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert "dynamicpruning" in plan.lower()
 
 
 def test_clean_job_publishes_the_encoded_documents(spark, tmp_path):
