@@ -19,15 +19,19 @@ TOKEN_PATTERN = r"(?U)[^" + _SEPARATOR_CLASS + r"]+"
 _EDGE_SPACE_PATTERN = r"(?U)^[" + _SEPARATOR_CLASS + r"]+|[" + _SEPARATOR_CLASS + r"]+$"
 
 
-def strict_json(text: Column, fields: str, options: dict[str, str] | None = None) -> Column:
-    """``text`` as a struct of ``fields`` when all of it is one JSON object, else null.
+def json_values(text: Column, fields: str, options: dict[str, str] | None = None) -> Column:
+    """The JSON objects that ``text`` is a list of (comma-separated), as structs of ``fields``.
 
     A JSON reader stops after the first value it finds. As the only element of
-    an array, the text fails to parse when anything follows the object.
+    an array, a text fails to parse when anything follows the object.
     """
     options = {"allowSingleQuotes": "false", **(options or {})}
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", options)
-    return F.when(text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$") & (F.size(found) == 1), found[0])
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", options)
+
+
+def in_braces(text: Column) -> Column:
+    """True when the text begins with an opening brace and ends with a closing one, apart from JSON white space."""
+    return text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
 
 
 def decode_utf8(value: Column) -> Column:

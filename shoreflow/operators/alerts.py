@@ -32,7 +32,7 @@ def fault_runs(readings_b: DataFrame) -> DataFrame:
     rows = materialize(readings_b.where(F.col("beach_status") == OK).select(
         "beach", F.struct("broker_time", "partition", "offset").alias("arrival"), faulty.alias("faulty")))
     rows = running_max(rows, ["beach"], "arrival", F.when(~F.col("faulty"), F.col("arrival")),
-                       F.floor(F.unix_micros("arrival.broker_time") / F.lit(_MINUTE)), inclusive=False, out_col="after")
+                       F.floor(F.unix_micros("arrival.broker_time") / F.lit(_MINUTE)), inclusive=False, out_col="after", blocks_at_once=1440)
     # A message that is delivered again right away is its own last good reading and closes nothing.
     closing = ~F.col("faulty") & (F.col("after").isNull() | (F.col("arrival") > F.col("after")))
     return rows.groupBy("beach", "after").agg(

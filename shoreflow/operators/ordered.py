@@ -19,13 +19,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoreflow.session import materialize
+
 
 def running_max(df: DataFrame, group_cols: list[str], order_col: str, value: Column, block: Column,
-                inclusive: bool, out_col: str) -> DataFrame:
+                inclusive: bool, out_col: str, blocks_at_once: int | None = None) -> DataFrame:
     """Add ``out_col``: max of ``value`` over the group's rows ordered before this one.
 
     ``block`` must be non-decreasing along ``order_col`` within a group.
     With ``inclusive`` the row itself counts. Nulls in ``value`` are ignored.
+    Where a group can have very many blocks, numbered by whole numbers,
+    ``blocks_at_once`` has these scanned in two levels as well.
     """
     upper = Window.currentRow if inclusive else -1
     staged = df.withColumn("_block", block).withColumn("_value", value)
@@ -37,8 +41,13 @@ def running_max(df: DataFrame, group_cols: list[str], order_col: str, value: Col
     # (group, block): the aggregate adds no exchange, and both uses of the rows
     # share one shuffle of the input.
     blocks = staged.groupBy(*group_cols, "_block").agg(F.max("_through").alias("_block_max"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(*group_cols, "_block", F.max("_block_max").over(earlier).alias("_before"))
+    if blocks_at_once:
+        blocks = running_max(materialize(blocks).withColumnRenamed("_block", "_place"), group_cols, "_place", F.col("_block_max"),
+                             F.floor(F.col("_place") / F.lit(blocks_at_once)), inclusive=False, out_col="_earlier")
+        blocks = blocks.select(*group_cols, F.col("_place").alias("_block"), F.col("_earlier").alias("_before"))
+    else:
+        earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = blocks.select(*group_cols, "_block", F.max("_block_max").over(earlier).alias("_before"))
     joined = staged.join(blocks, [*group_cols, "_block"], "inner")
     return joined.withColumn(out_col, F.greatest("_within", "_before")).drop("_block", "_value", "_within", "_through", "_before")
 

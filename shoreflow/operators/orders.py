@@ -203,8 +203,8 @@ def encode_order_lines(orders: DataFrame, customer: DataFrame, nation: DataFrame
                        website: str = "www.example.com") -> DataFrame:
     """Warehouse orders rendered as order-feed CSV lines (``seq, line``).
 
-    Nation and region are small dimension tables; they are broadcast after a
-    row-count check. Customer joins orders by a shuffle on the customer key.
+    All joins are left to Spark, which broadcasts nation and region by their
+    size at run time. Customer joins orders on the customer key.
     """
     places = nation.select("n_nationkey", "n_regionkey", "n_name").join(
         region.select("r_regionkey", "r_name"), F.col("n_regionkey") == F.col("r_regionkey"))
