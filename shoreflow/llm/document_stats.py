@@ -31,6 +31,30 @@ def distinct_per_document(keys: np.ndarray, docs: np.ndarray, rows: int) -> np.n
     return np.bincount(docs[first], minlength=rows)
 
 
+def one_byte_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with one byte for each letter of an alphabet, so that scripts compress alike.
+
+    UTF-8 spells Greek, Cyrillic, Arabic or Devanagari letters with two or
+    three bytes, of which all but the last hardly change from letter to letter.
+    Characters from U+3000 on, such as Chinese ones, keep their three bytes,
+    which they fill. Different letters may get the same byte, but hardly in one alphabet.
+    """
+    text = data[offsets[0]:offsets[-1]]
+    if not (text > 0x7F).any():
+        return text, offsets - offsets[0]
+    two, three = (text >= 0xC2) & (text <= 0xDF), (text >= 0xE0) & (text <= 0xE2)
+    last, gone = np.zeros(len(text), bool), two | three
+    last[1:] = two[:-1]
+    last[2:] |= three[:-2]
+    gone[1:] |= three[:-1]
+    letters = text.copy()
+    at = np.flatnonzero(last)
+    letters[at] = 0x80 | (text[at - 1] & 1) << 6 | text[at] & 0x3F
+    places = np.zeros(len(text) + 1, np.int64)
+    np.cumsum(~gone, out=places[1:])
+    return letters[~gone], places[offsets - offsets[0]]
+
+
 def compression(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """zstandard ratios (raw / compressed): whole text, and the lowest and highest of its fixed chunks.
 
@@ -72,9 +96,10 @@ def document_stats(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarra
     np.cumsum(~WHITE_SPACE[text], out=inside[1:])
     filled = inside[lines.ends - offsets[0]] > inside[lines.starts - offsets[0]]
     n_lines = np.bincount(lines.docs[filled], minlength=rows)
-    whole, low, high = compression(data, offsets)
+    letters, ends = one_byte_letters(data, offsets)
+    whole, low, high = compression(letters, ends)
     return {
-        "n_bytes": np.diff(offsets),
+        "n_bytes": np.diff(ends),  # with one byte for each letter
         "n_words": n_words,
         "word_chars": counts_between(~(WHITE_SPACE | CONTINUATION)[text], offsets),
         "n_symbols": count(SYMBOLS),

@@ -147,10 +147,11 @@ def _count_links(members: DataFrame, similarity: float) -> DataFrame:
     block against block; only counts leave a comparison, never pairs.
     """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    groups = max(1, members.count() // BLOCK_ROWS)  # of small components, so that their number grows and not their size
     placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     # A lone block is enough for a small component, and many of these share a task group.
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(4096))).alias("part"),
+        F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(groups))).alias("part"),
         F.when(F.col("blocks") > 1, F.least("block", "other")).otherwise(-1).alias("i"), F.greatest("block", "other").alias("j"),
         "component", "block", "vec_id", "copies", "embedding")
 
@@ -159,17 +160,17 @@ def _count_links(members: DataFrame, similarity: float) -> DataFrame:
         component, block, copies = (rows[c].to_numpy() for c in ("component", "block", "copies"))
         across = rows["i"].iloc[0] not in (-1, rows["j"].iloc[0])
         sizes = rows["embedding"].map(len).to_numpy()
-        for name in np.unique(component).tolist():
-            for size in np.unique(sizes[component == name]).tolist():
-                own = np.flatnonzero((component == name) & (sizes == size))
-                units = unit_rows(rows["embedding"].iloc[own])
-                for a in range(0, len(own), BLOCK_ROWS):
-                    part = own[a:a + BLOCK_ROWS]
-                    close = units[a:a + BLOCK_ROWS] @ units.T >= similarity
-                    close[np.arange(len(part)), np.arange(a, a + len(part))] = False
-                    if across:
-                        close &= block[part][:, None] != block[own]
-                    total[part] += close @ copies[own]
+        order = np.lexsort((sizes, component))
+        cuts = np.flatnonzero((np.diff(component[order]) != 0) | (np.diff(sizes[order]) != 0)) + 1
+        for own in np.split(order, cuts):
+            units = unit_rows(rows["embedding"].iloc[own])
+            for a in range(0, len(own), BLOCK_ROWS):
+                part = own[a:a + BLOCK_ROWS]
+                close = units[a:a + BLOCK_ROWS] @ units.T >= similarity
+                close[np.arange(len(part)), np.arange(a, a + len(part))] = False
+                if across:
+                    close &= block[part][:, None] != block[own]
+                total[part] += close @ copies[own]
         return pd.DataFrame({"vec_id": rows["vec_id"], "n": total})
 
     return met.groupBy("part", "i", "j").applyInPandas(count, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))

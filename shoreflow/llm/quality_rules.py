@@ -3,7 +3,8 @@
 Text that compresses far better than prose of its length repeats itself; text
 that hardly compresses is noise (encoded data, random characters). Both the
 whole text and every fixed chunk of it must stay inside the band for its
-length, so a short junk passage in a long clean text is found too.
+length, so a short junk passage in a long clean text is found too. Letters
+count as one byte in every alphabet, so that no script is taken for junk.
 """
 
 from __future__ import annotations

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +28,7 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _TERM = r"""(?:"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+'|\$?\{?[A-Za-z0-9_][\w.+/=-]*\}?)"""
 _STATEMENT = re.compile(rf"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?\]?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)""")
 _PART = re.compile(_TERM)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 # How strongly a part of a name suggests that its value is a credential.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "credential": 0.9,
              "credentials": 0.9, "apikey": 1.0, "auth": 0.5, "private": 0.5, "access": 0.3, "api": 0.4, "key": 0.4}
@@ -41,51 +43,74 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(part, 0.0) for part in parts))
 
 
-def literal_score(literal: str) -> float:
-    """0 to 1: how much a literal looks like a generated value rather than a word or a placeholder."""
-    if len(literal) < MIN_LENGTH or " " in literal or _PLACEHOLDER.search(literal):
-        return 0.0
-    counts = Counter(literal)
-    entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
-    kinds = sum(bool(re.search(kind, literal)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, entropy / 3) * (1.0 if kinds > 1 else 0.5)
+class Value:
+    """What a name stands for: literals of the text, and the values of other names that they were joined with.
 
+    A value knows how often it has each character, so that one built up in
+    many steps is never put together again to judge it.
+    """
 
-def _literals(parts: list) -> tuple[tuple[int, int], ...]:
-    """Distinct spans in ``parts``, which holds spans and the part lists of constants, in the order of their first use."""
-    found, seen, left = {}, set(), [parts]
-    while left:
-        part = left.pop()
-        if isinstance(part, tuple):
-            found.setdefault(part)
-        elif id(part) not in seen:
-            seen.add(id(part))
-            left.extend(reversed(part))
-    return tuple(found)
+    __slots__ = ("spans", "uses", "counts", "ordinary", "reached")
+
+    def __init__(self) -> None:
+        self.spans: list[tuple[int, int]] = []
+        self.uses: list[Value] = []
+        self.counts: Counter = Counter()
+        self.ordinary = False  # holds a blank or a placeholder
+        self.reached = 0.0     # score of the most sensitive name that it ends up in
+
+    def add_literal(self, text: str, start: int, end: int) -> None:
+        literal = text[start:end]
+        self.spans.append((start, end))
+        self.counts.update(literal)
+        self.ordinary |= " " in literal or bool(_PLACEHOLDER.search(literal))
+
+    def add_value(self, other: Value) -> None:
+        if other not in self.uses:
+            self.uses.append(other)
+            self.counts.update(other.counts)
+            self.ordinary |= other.ordinary
+
+    def score(self) -> float:
+        """0 to 1: how much it looks like a generated value rather than a word or a placeholder."""
+        length = self.counts.total()
+        if length < MIN_LENGTH or self.ordinary:
+            return 0.0
+        entropy = -sum(n / length * math.log2(n / length) for n in self.counts.values())
+        kinds = len({"a" if "a" <= c <= "z" else "A" if "A" <= c <= "Z" else "0" if "0" <= c <= "9" else "_" for c in self.counts})
+        return min(1.0, entropy / 3) * (1.0 if kinds > 1 else 0.5)
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
-    constants: dict[str, list] = {}  # lists refer to each other, so that a text built up step by step is not copied each time
-    scores: dict[tuple[int, int], float] = {}
-    literals: dict[tuple[tuple[int, int], ...], float] = {}
+    constants: dict[str, Value] = {}
+    values: list[Value] = []
     for statement in _STATEMENT.finditer(text):
-        name, parts = statement[1], []
+        value = Value()
         for part in _PART.finditer(text, statement.start(2), statement.end(2)):
-            value, start = part[0], part.start()
-            if value[0] in "\"'":
-                parts.append((start + 1, part.end() - 1))
-            else:
-                known = constants.get(value.strip("${}"))
-                parts.extend([known] if known else [(start, part.end())] if value[0] != "$" else [])
-        constants[name] = parts
-        sensitive = name_score(name)
-        if sensitive >= MIN_SCORE and parts:
-            flows = _literals(parts)
-            if flows not in literals:
-                literals[flows] = literal_score("".join(text[a:b] for a, b in flows))
-            for span in flows:
-                scores[span] = max(scores.get(span, 0.0), sensitive * literals[flows])
+            term, start = part[0], part.start()
+            if term[0] in "\"'":
+                value.add_literal(text, start + 1, part.end() - 1)
+                continue
+            name = term.strip("${}")
+            names = [name] if name in constants else name.split("+")
+            if all(own in constants for own in names):
+                for own in names:
+                    value.add_value(constants[own])
+            elif term[0] != "$":
+                value.add_literal(text, start, part.end())
+        constants[statement[1]] = value
+        values.append(value)
+        sensitive = name_score(statement[1])
+        if sensitive >= MIN_SCORE:
+            value.reached = sensitive * value.score()
+    # A value only uses earlier ones, so one pass from the last to the first carries every score to all literals.
+    scores: dict[tuple[int, int], float] = {}
+    for value in reversed(values):
+        for other in value.uses:
+            other.reached = max(other.reached, value.reached)
+        for span in value.spans:
+            scores[span] = value.reached
     return sorted(span for span, score in scores.items() if score >= MIN_SCORE and span[0] < span[1])
 
 
@@ -107,7 +132,12 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
     if ("=" not in text and ":" not in text) or not any(word in lower for word in SENSITIVE):
         return base, []
     taken = sorted((a, b) for _, a, b in base)
-    free = lambda a, b: all(b <= x or y <= a for x, y in taken)
+    starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)  # pattern spans that begin before the literal ends
+        return not before or ends[before - 1] <= start
+
     return base, [("literal", a, b) for a, b in assigned_secrets(text) if free(a, b)]
 
 
