@@ -5,7 +5,8 @@ Masking these is not enough if the words around them are enough to tell whose
 they were. How much a word reveals is estimated from the documents that hold both:
 the pointwise mutual information between the word and a protected value, as a
 share of the value's own information. A word that tells at least ``DISCLOSURE``
-of any value is removed from every document.
+of any value, and has it in at least about ``MIN_CHANCE`` of its documents, is
+removed from every document.
 
 Everything is built-in Spark functions; positions are code points, end exclusive.
 """
@@ -36,6 +37,8 @@ RULES = {
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 WORD = r"\p{L}{3,}+"
 DISCLOSURE = 0.8
+MIN_CHANCE = 0.2  # and the least chance of the value, given the word: a share of information alone weakens as the corpus grows
+RUN = 200
 FILTER_BITS = 24
 
 
@@ -46,15 +49,20 @@ def _quoted(pattern: str) -> str:
 def matches(text: str, pattern: str) -> str:
     """SQL for the leftmost non-overlapping matches of ``pattern``, SQL too, in ``text`` as structs of start, end and value.
 
-    A match begins after all matches and gaps before it; gaps come from splitting at the same pattern.
+    A match begins after all matches and gaps before it; gaps come from splitting at the same pattern. Matches are
+    placed in runs of :data:`RUN`, as a list that grows by one is copied each time.
     """
-    return f"""aggregate(regexp_extract_all({text}, {pattern}, 0),
-        named_struct('i', 0, 'at', 0, 'gaps', split({text}, {pattern}, -1),
-                     'out', cast(array() as array<struct<start: int, end: int, value: string>>)),
-        (a, m) -> named_struct('i', a.i + 1, 'at', a.at + length(a.gaps[a.i]) + length(m), 'gaps', a.gaps,
-            'out', concat(a.out, array(named_struct('start', a.at + length(a.gaps[a.i]),
-                                                    'end', a.at + length(a.gaps[a.i]) + length(m), 'value', m)))),
-        a -> a.out)"""
+    found = "array<struct<start: int, end: int, value: string>>"
+    runs = f"""transform(sequence(0, size(p.m) div {RUN}), r -> zip_with(slice(p.m, r * {RUN} + 1, {RUN}), slice(p.g, r * {RUN} + 1, {RUN}),
+        (m, g) -> named_struct('m', m, 'g', g)))"""
+    run = f"""aggregate(run, named_struct('at', a.at, 'out', cast(array() as {found})),
+        (b, x) -> if(x.m is null, b, named_struct('at', b.at + length(x.g) + length(x.m),
+            'out', concat(b.out, array(named_struct('start', b.at + length(x.g), 'end', b.at + length(x.g) + length(x.m), 'value', x.m))))))"""
+    placed = f"""aggregate({runs}, named_struct('at', 0, 'out', cast(array() as array<{found}>)),
+        (a, run) -> element_at(transform(array({run}), done -> named_struct('at', done.at, 'out', concat(a.out, array(done.out)))), 1),
+        a -> flatten(a.out))"""
+    return f"""element_at(transform(array(named_struct('m', regexp_extract_all({text}, {pattern}, 0), 'g', split({text}, {pattern}, -1))),
+        p -> {placed}), 1)"""
 
 
 def base_spans(text: str = "text") -> Column:
@@ -99,8 +107,9 @@ def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = DISCL
     together = near.select("group", F.explode("words").alias("term")).groupBy("group", "term").agg(F.count("*").alias("together"))
     term_docs = docs.select(F.explode(_words("lower(text)")).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
     chance = F.col("group.docs") / F.lit(docs.count())
-    share = 1 - F.try_divide(F.log((F.col("together") + chance) / (F.col("term_docs") + 1)), F.log(chance))
-    return together.join(term_docs, "term").where(share >= disclosure).select("term").distinct()
+    given = (F.col("together") + chance) / (F.col("term_docs") + 1)
+    share = 1 - F.try_divide(F.log(given), F.log(chance))
+    return together.join(term_docs, "term").where((share >= disclosure) & (given >= MIN_CHANCE)).select("term").distinct()
 
 
 def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -150,9 +159,14 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """
     changes = F.expr("""array_sort(concat(transform(spans, s -> named_struct('start', s.start, 'end', s.end, 'label', upper(s.kind))),
         transform(terms, t -> named_struct('start', t.start, 'end', t.end, 'label', 'TERM'))))""")
-    masked = F.expr("""aggregate(changes, named_struct('at', 0, 'out', ''),
-        (a, s) -> if(s.start < a.at, named_struct('at', greatest(a.at, s.end), 'out', a.out),
-            named_struct('at', s.end, 'out', concat(a.out, substring(text, a.at + 1, s.start - a.at), '<', s.label, '>'))),
-        a -> concat(a.out, substring(text, a.at + 1)))""")
+    # In runs too: each works on its own part of the text, which the steps inside it copy.
+    run = """aggregate(run, named_struct('at', a.at, 'out', ''),
+        (b, s) -> if(s.start < b.at, named_struct('at', greatest(b.at, s.end), 'out', b.out),
+            named_struct('at', s.end, 'out', concat(b.out, substring(part, b.at - a.at + 1, s.start - b.at), '<', s.label, '>'))))"""
+    masked = F.expr(f"""aggregate(transform(sequence(0, size(changes) div {RUN}), r -> slice(changes, r * {RUN} + 1, {RUN})),
+        named_struct('at', 0, 'out', cast(array() as array<string>)),
+        (a, run) -> element_at(transform(transform(array(substring(text, a.at + 1, coalesce(array_max(transform(run, s -> s.end)), 0) - a.at)),
+            part -> {run}), done -> named_struct('at', done.at, 'out', concat(a.out, array(done.out)))), 1),
+        a -> concat(array_join(a.out, ''), substring(text, a.at + 1)))""")
     rows = _marked(docs).select("row", "text", changes.alias("changes")).withColumn("text", masked)
     return rows.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
