@@ -180,6 +180,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
         if rests:
             yield place()
         encode.forget()
+        pa.default_memory_pool().release_unused()
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return docs.select("doc_id", "text").coalesce(size // PARTITION_BYTES + 1).mapInArrow(
