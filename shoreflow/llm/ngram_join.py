@@ -31,7 +31,7 @@ from shoreflow.session import materialize
 SHINGLE_WORDS = 5
 BUCKET_BITS = 24  # n-gram frequencies are counted in 2**24 buckets: 16 MB to broadcast, whatever the input
 BLOCK = 1 << 16
-HELD_SHINGLES = 1 << 22  # n-grams that a task holds before it counts them: 16 MB
+COUNTED_DOCS = 1 << 14  # documents that a task counts before it sends the counts on
 FRAGMENT_BITS = 3
 FILTER_BITS = 22
 PARITY_WORDS = 16  # 64-bit words of the parity sketch that rules out most candidates before texts are compared
@@ -63,26 +63,25 @@ def _signatures(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "n_shingles", "set_key", "parity", "block", "counts"]
     parity_bits = 64 * PARITY_WORDS
 
-    def counted(buckets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def counted(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
-        buckets = np.sort(np.concatenate(buckets)) if buckets else np.zeros(0, np.uint32)
-        starts = np.flatnonzero(np.append(True, np.diff(buckets // BLOCK) != 0)) if len(buckets) else np.zeros(0, np.int64)
-        for own in np.split(buckets, starts[1:]) if len(starts) else ():
-            packed = packer.compress(np.bincount(own % BLOCK, minlength=BLOCK).astype(np.uint32).tobytes())
+        for block in np.flatnonzero(counts.reshape(-1, BLOCK).any(1)).tolist():
+            packed = packer.compress(counts[block * BLOCK:(block + 1) * BLOCK].astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [
-                pa.nulls(1, pa.list_(pa.int64())), pa.array([own[0] // BLOCK], pa.int32()), pa.array([packed])], names)
+                pa.nulls(1, pa.list_(pa.int64())), pa.array([block], pa.int32()), pa.array([packed])], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, held = [], 0
+        # Counts of two bytes: a document has an n-gram once, and the room beyond COUNTED_DOCS is for n-grams that share a bucket.
+        counts, held = np.zeros(1 << BUCKET_BITS, np.uint16), 0
         for batch in batches:
             data, offsets = utf8_column(batch.column(1))
             for a, b in row_groups(offsets):
                 owner, hashes = shingle_sets(data, offsets[a:b + 1])
-                buckets.append((hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32))
-                held += len(hashes)
-                if held >= HELD_SHINGLES:
-                    yield from counted(buckets)
-                    buckets, held = [], 0
+                if held + b - a > COUNTED_DOCS:
+                    yield from counted(counts)
+                    counts[:], held = 0, 0
+                held += b - a
+                np.add.at(counts, (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.uint16(1))
                 sizes = np.bincount(owner, minlength=b - a)
                 sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1)), dtype=np.uint64))
                 ends = np.cumsum(sizes)
@@ -93,7 +92,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                                                   pa.array(np.packbits(odd).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a).cast(pa.int64()), pa.array(sizes, pa.int64()),
                                                   pa.array(keys), parity, pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())], names)
-        yield from counted(buckets)
+        yield from counted(counts)
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_key long, parity array<long>, block int, counts binary")
