@@ -16,6 +16,7 @@ are still in different components. No link between components is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,7 @@ FRAGMENT_BITS = 3
 FILTER_BITS = 22
 PARITY_WORDS = 16  # 64-bit words of the parity sketch that rules out most candidates before texts are compared
 HOT_CLASS = 25  # n-grams in about 16,000 documents or more are first joined in parts
+SENT_SLOTS = 1 << 16  # sets that a task remembers to have sent, so that copies of one text are not exchanged each
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,11 +119,17 @@ def _frequency_classes(blocks: DataFrame) -> np.ndarray:
 
 
 def _first_shingles(docs: DataFrame, classes: np.ndarray) -> DataFrame:
-    """The rarest n-grams of each document, as many as two linked documents must share one of."""
+    """The rarest n-grams of each set, as many as two linked documents must share one of.
+
+    A task sends the n-grams of equal texts once, or again if another set has
+    taken their slot meanwhile; copies of a text are thus no burden to the
+    tasks that its n-grams go to.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(classes)
     names = ["set_key", "n_shingles", "first"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(SENT_SLOTS, np.int64)
         for batch in batches:
             data, offsets = utf8_column(batch.column(0))
             for a, b in row_groups(offsets):
@@ -130,10 +138,14 @@ def _first_shingles(docs: DataFrame, classes: np.ndarray) -> DataFrame:
                 ends = np.cumsum(sizes)
                 sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(1)), dtype=np.uint64))
                 keys = (sums[ends] - sums[ends - sizes]).view(np.int64)
+                new = np.zeros(b - a, bool)
+                new[np.unique(keys, return_index=True)[1]] = True
+                new &= sent[keys % SENT_SLOTS] != keys
+                sent[keys[new] % SENT_SLOTS] = keys[new]
                 rank = shared.value[(hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
                 order = np.argsort(owner.astype(np.int64) * 256 + rank, kind="stable")
                 place = np.arange(len(hashes)) - (ends - sizes)[owner]
-                kept = place <= (sizes - (4 * sizes + 4) // 5)[owner]
+                kept = new[owner] & (place <= (sizes - (4 * sizes + 4) // 5)[owner])
                 hot = np.clip(rank[order][kept].astype(np.int64) - HOT_CLASS, 0, 31)
                 starts = np.append(0, np.cumsum(np.bincount(owner[kept], minlength=b - a))).astype(np.int32)
                 grams = pa.StructArray.from_arrays([pa.array(hashes[order][kept].view(np.int64)), pa.array(place[kept] << 5 | hot)],
@@ -176,6 +188,12 @@ def _set(key: str = "set_key", packed: str = "packed") -> Column:
                     F.shiftrightunsigned(packed, 36).alias("place"))
 
 
+def _size_bands() -> Column:
+    """Two neighbouring bands of set sizes; sets of which one has at least 80 % of the other's size share a band."""
+    band = F.floor(F.log(F.col("packed").bitwiseAND((1 << 31) - 1)) / math.log(1.26))  # a little over 1 / 0.8, for rounding
+    return F.array(band, band + 1)
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
     """Distinct pairs of sets (``a``, ``b``) that share an n-gram and can still reach the similarity.
 
@@ -269,11 +287,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     placed = classes.join(component, "node", "left").select(
         "set_key", F.col("n_shingles").alias("size"), F.coalesce("component", "node").alias("component"))
     rows = shared.select("gram", "set_key", "packed").join(placed, "set_key").where(F.col("packed").bitwiseAND((1 << 31) - 1) == F.col("size"))
-    group = Window.partitionBy("gram")
-    rows = rows.withColumns({"low": F.min("component").over(group), "high": F.max("component").over(group)}).where("low < high")
-    rows = materialize(rows.select("gram", "component", "set_key", "packed"))
-    rest = (rows.select("gram", "component", _set().alias("a"))
-            .join(rows.select("gram", F.col("component").alias("other"), _set().alias("b")), "gram").where("component < other"))
+    mixed = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rows = materialize(rows.join(mixed, "gram", "left_semi").select("gram", "component", "set_key", "packed", _size_bands().alias("bands")))
+    rows = rows.withColumn("band", F.explode("bands"))
+    rest = (rows.select("gram", "band", "component", _set().alias("a"))
+            .join(rows.select("gram", "band", F.col("component").alias("other"), _set().alias("b")), ["gram", "band"]).where("component < other"))
     links = links.union(_links(docs, classes, _pairs(rest)))
     component = connected_components(links)
     return (sets.join(classes.drop("parity"), ["set_key", "n_shingles"]).join(component, "node", "left")
