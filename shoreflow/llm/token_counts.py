@@ -1,8 +1,8 @@
 """Token counts that follow edits.
 
 A text is cut into segments of whole pre-tokens, and a segment tree over them
-keeps the sums of characters and tokens. An edit re-encodes only the segments
-that it touches, plus neighbours when it reaches a segment's edge, and updates
+keeps the sums of characters and tokens. Edits re-encode only the segments
+that they touch, plus neighbours when they reach a segment's edge, and update
 the sums above them; the new count equals that of encoding the whole new text.
 
 Segments begin where white space follows another character. The tokenizer's
@@ -61,23 +61,24 @@ class SegmentTree:
     def tokens(self) -> int:
         return int(self.sums[1, 1])
 
-    def find(self, position: int) -> tuple[int, int]:
-        """The leaf that holds a character position (the last one with text, at the end), and where that leaf begins."""
-        node, start = 1, 0
-        position = min(position, max(int(self.sums[1, 0]) - 1, 0))
-        while node < self.leaves:
-            node *= 2
-            if position - start >= self.sums[node, 0]:
-                start += int(self.sums[node, 0])
-                node += 1
-        return node - self.leaves, start
-
-    def set(self, leaf: int, chars: int, tokens: int) -> None:
-        node = leaf + self.leaves
-        change = np.array([chars, tokens]) - self.sums[node]
-        while node:
-            self.sums[node] += change
-            node //= 2
+    def find(self, positions: np.ndarray) -> np.ndarray:
+        """The leaf that holds each character position; the last one with text, for positions past the end."""
+        left = np.minimum(positions, max(int(self.sums[1, 0]) - 1, 0))
+        nodes = np.ones(len(left), np.int64)
+        while nodes.size and nodes[0] < self.leaves:
+            nodes *= 2
+            second = left >= self.sums[nodes, 0]
+            left = left - np.where(second, self.sums[nodes, 0], 0)
+            nodes += second
+        return nodes - self.leaves
+
+    def update(self, leaves: np.ndarray, values: np.ndarray) -> None:
+        """Set the characters and tokens of ``leaves`` and bring the sums above them up to date."""
+        nodes = leaves + self.leaves
+        self.sums[nodes] = values
+        while nodes.size and nodes[0] > 1:
+            nodes = np.unique(nodes // 2)
+            self.sums[nodes] = self.sums[2 * nodes] + self.sums[2 * nodes + 1]
 
 
 class CountedText:
@@ -92,30 +93,69 @@ class CountedText:
     def of(cls, text: str, count: Callable[[str], int]) -> CountedText:
         return cls(text, SegmentTree.build([(len(part), count(part)) for part in segments(text)]), count)
 
-    def edit(self, start: int, end: int, replacement: str) -> None:
-        """Replace characters ``start`` to ``end`` and bring the sums up to date."""
-        old = len(self.text)
-        start, end = min(start, old), min(max(start, end), old)
-        self.text = self.text[:start] + replacement + self.text[end:]
-        first, left = self.tree.find(max(start - 1, 0))
-        last, right = self.tree.find(end)
-        right += int(self.tree.sums[last + self.tree.leaves, 0])
-        # Neighbouring segments join in until both edges are places where the tokenizer breaks.
-        grown = len(self.text) - old
-        while left > 0 and not _BREAK.match(self.text, left):
-            first, left = self.tree.find(left - 1)
-        while right < old and not _BREAK.match(self.text, right + grown):
-            last, at = self.tree.find(right)
-            right = at + int(self.tree.sums[last + self.tree.leaves, 0])
-        part = self.text[left:right + grown]
-        self.encoded += len(part)
-        if len(part) > 8 * SEGMENT_CHARS * (last - first + 1):  # a large insertion: cut anew to keep segments small
-            self.encoded += len(self.text) - len(part)
-            self.tree = CountedText.of(self.text, self.count).tree
+    def edit(self, *edits: Edit) -> None:
+        """Replace characters ``start`` to ``end`` of each edit, all at once, and bring the sums up to date.
+
+        Edits come in rising order, do not overlap, and refer to the text as it is.
+        """
+        if not edits:
+            return
+        if not self.text:
+            self.tree = SegmentTree.build([(0, 0)])
+        old, tree = self.text, self.tree
+        starts, ends = np.array([(min(a, len(old)), min(max(a, b), len(old))) for a, b, _ in edits]).T
+        kept = [old[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(old)])]
+        self.text = kept[0] + "".join(new + after for (_, _, new), after in zip(edits, kept[1:]))
+        grown = np.append(0, np.cumsum([len(new) for _, _, new in edits] - (ends - starts)))
+
+        # Leaves with text, and for each edge between two of them whether it is still a place where the tokenizer breaks.
+        live = np.flatnonzero(tree.sums[tree.leaves:, 0]) if old else np.zeros(1, np.int64)  # an empty text has one leaf
+        edges = np.append(0, np.cumsum(tree.sums[tree.leaves + live, 0]))
+        moved = edges + grown[np.searchsorted(starts, edges)]
+        moved[-1] = len(self.text)
+        first = np.searchsorted(live, tree.find(np.maximum(starts - 1, 0)))
+        last = np.searchsorted(live, tree.find(ends))
+        inside = np.zeros(len(live) + 2, np.int64)
+        np.add.at(inside, first + 1, 1)
+        np.add.at(inside, last + 1, -1)
+        joined = np.cumsum(inside)[:len(live) + 1] > 0
+        touched = np.zeros(len(live), bool)
+        touched[first] = touched[last] = True
+        touched |= joined[:-1]
+        for edge in np.flatnonzero((touched[1:] | touched[:-1]) & ~joined[1:-1]) + 1:
+            joined[edge] = not _BREAK.match(self.text, moved[edge])
+
+        # Leaves joined by such edges form regions; those with an edit are encoded again.
+        region = np.cumsum(~joined[:-1]) - 1
+        changed, parts = [], []
+        begins = np.append(np.flatnonzero(~joined[:-1]), len(live))
+        for k in np.unique(region[touched]).tolist():
+            a, b = begins[k], begins[k + 1]
+            part = self.text[moved[a]:moved[b]]
+            self.encoded += len(part)
+            changed.append(live[a:b])
+            parts.append([(len(piece), self.count(piece)) for piece in segments(part)])
+        if all(len(part) <= len(leaves) for leaves, part in zip(changed, parts)):
+            values = [part + [(0, 0)] * (len(leaves) - len(part)) for leaves, part in zip(changed, parts)]
+            tree.update(np.concatenate(changed), np.concatenate(values))
             return
-        for leaf in range(first + 1, last + 1):
-            self.tree.set(leaf, 0, 0)
-        self.tree.set(first, len(part), self.count(part))
+        leaves = {int(leaf): [tuple(tree.sums[tree.leaves + leaf])] for leaf in live}  # more segments than leaves: a larger tree
+        for old_leaves, part in zip(changed, parts):
+            leaves |= dict.fromkeys(old_leaves.tolist(), []) | {int(old_leaves[0]): part}
+        self.tree = SegmentTree.build([leaf for place in sorted(leaves) for leaf in leaves[place]])
+
+    def edit_in_turn(self, edits: list[Edit]) -> None:
+        """Make edits whose positions refer to the text as the previous edits left it.
+
+        Edits that each lie before the one that they follow don't move one another and are made at once.
+        """
+        run: list[Edit] = []
+        for edit in edits:
+            if run and max(edit[:2]) > min(run[-1][0], len(self.text)):
+                self.edit(*reversed(run))
+                run = []
+            run.append(edit)
+        self.edit(*reversed(run))
 
 
 def repeated_line_edits(text: str) -> list[Edit]:
@@ -152,11 +192,12 @@ def recount(trees: DataFrame, edits: Callable[[str], list[Edit]], ranks: str | N
     Returns the same columns for the edited texts, ``n_before``, the count
     before the edits, and ``n_encoded``, the characters encoded again. Edits' positions refer to the
     text as the previous edits left it; positions past its end mean its end.
+    Edits listed from the end of a text to its beginning are made together, in
+    time proportional to the text.
     """
     def apply(text: str, count: Callable[[str], int], tree: list[int]) -> CountedText:
         counted = CountedText(text, SegmentTree(np.array(tree, np.int64).reshape(-1, 2)), count)
-        for edit in edits(text):
-            counted.edit(*edit)
+        counted.edit_in_turn(edits(text))
         return counted
 
     return _over_texts(trees.select("doc_id", "text", "tree"), ranks, apply)

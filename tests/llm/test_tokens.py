@@ -28,8 +28,34 @@ def test_edited_counts_equal_counting_anew():
         text = token_counts.CountedText.of("".join(random.choices(parts, k=size)), count)
         for _ in range(60):
             start = random.randrange(len(text.text) + 1)
-            text.edit(start, start + random.choice([0, 1, 40, 900]), "".join(random.choices(parts, k=random.choice([0, 1, 5, 3000]))))
-            assert text.tree.tokens == count(text.text)
+            text.edit((start, start + random.choice([0, 1, 40, 900]), "".join(random.choices(parts, k=random.choice([0, 1, 5, 3000])))))
+            assert text.tree.tokens == count(text.text) and text.tree.sums[1, 0] == len(text.text)
+
+
+def test_edits_made_together_equal_edits_one_by_one():
+    count = token_counts._counter(read("byte_bpe_50k.tiktoken"))
+    random.seed(7)
+    parts = [" ", "\n", "a", "Bc ", " d", "'s", "1", "é", "two words"]
+    for _ in range(150):
+        text = token_counts.CountedText.of("".join(random.choices(parts, k=random.choice([0, 3, 900, 6000]))), count)
+        for _ in range(3):
+            size, edits = len(text.text), []
+            places = sorted((random.randrange(size + 2) for _ in range(2 * random.choice([1, 3, 40]))), reverse=True)
+            for end, start in zip(places[::2], places[1::2]):
+                edits.append((start, random.choice([start, end]), "".join(random.choices(parts, k=random.choice([0, 0, 2, 600])))))
+            want = text.text
+            for start, end, new in edits:
+                want = want[:start] + new + want[end:]
+            text.edit_in_turn(edits)
+            assert text.text == want and text.tree.tokens == count(want) and text.tree.sums[1, 0] == len(want)
+
+
+def test_many_edits_encode_the_text_at_most_once():
+    count = token_counts._counter(read("byte_bpe_50k.tiktoken"))
+    text = "".join(f"line {i} of many\nthe same line each time\n" for i in range(40_000))
+    counted = token_counts.CountedText.of(text, count)
+    counted.edit_in_turn(token_counts.repeated_line_edits(text))
+    assert "".join(counted.text.splitlines()).count("the same") == 1 and counted.encoded <= len(text) and counted.tree.tokens == count(counted.text)
 
 
 def test_an_edit_encodes_only_its_surroundings(spark):
