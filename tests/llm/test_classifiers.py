@@ -20,6 +20,33 @@ def test_trees_learn_an_interaction():
     assert ((forest.predict(x[3000:]) > 0.5) == y[3000:]).mean() > 0.95
 
 
+def test_all_trees_at_once_equal_walking_each_tree():
+    draw = np.random.default_rng(5)
+    x = draw.standard_normal((800, 4)).round(1)  # rounded, so that values equal to a threshold occur
+    forest = boosted_trees.fit(x, (x[:, 0] * x[:, 1] > 0).astype(float), trees=15, depth=3)
+    for row, found in zip(x, forest.predict(x)):
+        total = forest.base
+        for feature, threshold, value in zip(forest.feature, forest.threshold, forest.value):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            total += value[node - len(feature)]
+        assert abs(found - 1 / (1 + np.exp(-total))) < 1e-12
+
+
+def test_a_chain_feeds_each_category_to_the_next():
+    texts = ["Idiot! you idiot", "trash idiots", "", "clean words"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.append(0, np.cumsum([len(t) for t in texts]))
+    key = lambda word: toxicity.text_features(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word)]))[1][0]
+    words = sorted(("idiot", "trash"), key=key)
+    chain = toxicity.Chain(("first", "toxic"), np.array([key(w) for w in words]), [np.array([2.0, -1.0, 0.5]), np.array([1.0, 3.0, -4.0, 0.25])])
+    for text, found in zip(texts, chain.predict(data, offsets)):
+        has = [w in text.lower().replace("!", "").split() for w in words]
+        first = 1 / (1 + np.exp(-(2.0 * has[0] - 1.0 * has[1] + 0.5)))
+        assert np.allclose(found, [first, 1 / (1 + np.exp(-(has[0] + 3.0 * has[1] - 4.0 * first + 0.25)))])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(3)
