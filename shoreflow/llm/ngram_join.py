@@ -188,10 +188,22 @@ def _set(key: str = "set_key", packed: str = "packed") -> Column:
                     F.shiftrightunsigned(packed, 36).alias("place"))
 
 
-def _size_bands() -> Column:
-    """Two neighbouring bands of set sizes; sets of which one has at least 80 % of the other's size share a band."""
-    band = F.floor(F.log(F.col("packed").bitwiseAND((1 << 31) - 1)) / math.log(1.26))  # a little over 1 / 0.8, for rounding
-    return F.array(band, band + 1)
+def _across_components(rows: DataFrame) -> DataFrame:
+    """The rows whose n-gram stands in several components, with the ``band`` in which to compare them.
+
+    Rows of a very frequent n-gram never meet in one task: its components are
+    combined inside each task first, and its sets are dealt to two
+    neighbouring bands of set sizes each. Sets of which one has at least 80 %
+    of the other's size share a band.
+    """
+    hot, ends = F.shiftrightunsigned("packed", 31).bitwiseAND(31) > 0, {"low": F.min("component"), "high": F.max("component")}
+    group = Window.partitionBy("gram")
+    cold = rows.where(~hot).withColumns({name: end.over(group) for name, end in ends.items()}).where("low < high")
+    mixed = rows.where(hot).groupBy("gram").agg(*(end.alias(name) for name, end in ends.items())).where("low < high")
+    band = F.floor(F.log(F.col("packed").bitwiseAND((1 << 31) - 1)) / math.log(1.26)).cast("int")  # a little over 1 / 0.8, for rounding
+    names = ["gram", "component", "set_key", "packed"]
+    return cold.select(*names, F.lit(0).alias("band")).union(
+        rows.where(hot).join(mixed, "gram", "left_semi").select(*names, F.explode(F.array(band, band + 1)).alias("band")))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -287,9 +299,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     placed = classes.join(component, "node", "left").select(
         "set_key", F.col("n_shingles").alias("size"), F.coalesce("component", "node").alias("component"))
     rows = shared.select("gram", "set_key", "packed").join(placed, "set_key").where(F.col("packed").bitwiseAND((1 << 31) - 1) == F.col("size"))
-    mixed = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = materialize(rows.join(mixed, "gram", "left_semi").select("gram", "component", "set_key", "packed", _size_bands().alias("bands")))
-    rows = rows.withColumn("band", F.explode("bands"))
+    rows = materialize(_across_components(rows))
     rest = (rows.select("gram", "band", "component", _set().alias("a"))
             .join(rows.select("gram", "band", F.col("component").alias("other"), _set().alias("b")), ["gram", "band"]).where("component < other"))
     links = links.union(_links(docs, classes, _pairs(rest)))
