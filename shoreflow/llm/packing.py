@@ -13,6 +13,7 @@ partitions are joined first. At most one stretch's rests are held in memory.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoreflow.llm.tokenizers import WordIds, joined, share_file, tokenizer_path
+from shoreflow.llm.tokenizers import HashedWordIds, joined, share_file, tokenizer_path
 
 WINDOW = 4096
 END_ID = 2
@@ -33,8 +34,8 @@ STRETCH_PIECES = 4096
 TEXTS_AT_ONCE = 512
 PARTITION_BYTES = 4 << 20  # smaller input partitions are joined, as each one ends in a window that is not full
 _MARKS = tuple(".,;:!?")
-# Neighbouring marks form one token run, and these letters change in lower case in ways that depend on their neighbours.
-_AS_IT_IS = re.compile("[^\\w\\s][^\\w\\s]|[_\u03a3\u0130\u0300-\u036f]")
+_OWN_CASE = re.compile("[\u03a3\u0130\u0300-\u036f]")  # letters that change in lower case in ways that depend on their neighbours
+_IN_A_RUN = re.compile(r"[,.](?<![^\W_].)(?=\s)")  # neighbouring marks form one token run
 
 
 def difference(sizes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,23 +81,29 @@ def share_out(sizes: np.ndarray, capacity: int = WINDOW) -> np.ndarray:
         windows += 1
 
 
-def split_words(text: str) -> list[str]:
-    """Parts of a text that are tokenized on their own; where it is safe in lower case and without commas and full stops.
+def split_words(text: str) -> str:
+    """The text, where it is safe in lower case and with commas and full stops split from their words.
 
-    The tokenizer ignores case and white space, so this only makes more parts alike.
+    The tokenizer ignores case and white space, so this only makes more words alike.
     """
-    text = text.replace("\n", " ")
-    if "<|" in text or _AS_IT_IS.search(text):
-        return text.split(" ")
-    return text.lower().replace(", ", " , ").replace(". ", " . ").split(" ")
+    if "<|" in text:
+        return text
+    if text.isascii() or not _OWN_CASE.search(text):
+        text = text.lower()
+    return text if _IN_A_RUN.search(text) else text.replace(", ", " , ").replace(". ", " . ").replace(".\n", " .\n")
 
 
 @lru_cache(maxsize=1)
-def _encoder(model: bytes) -> WordIds:
+def _encoder(model: bytes) -> HashedWordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's cores already have a task each
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(model.decode())
+    tokenizer, settings = Tokenizer.from_str(model.decode()), json.loads(model)
+    steps = settings["pre_tokenizer"]
+    steps = [{"type": "WhitespaceSplit"}, *(s for s in steps.get("pretokenizers", [steps]) if s["type"] == "ByteLevel")]
+    # For normal forms whose runs stand apart already.
+    runs_only = Tokenizer.from_str(json.dumps(
+        settings | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}))
     last = np.zeros(tokenizer.get_vocab_size(), bool)  # ids that end a run of letters or of punctuation
     last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
@@ -108,8 +115,8 @@ def _encoder(model: bytes) -> WordIds:
             normal = [tokenizer.normalizer.normalize_str(w) for w in words]
         runs = np.array([1 if w.isalpha() else 2 if w[-1:] in _MARKS and w[:-1].isalpha() else 0 for w in normal])
         plain, other = np.flatnonzero(runs), np.flatnonzero(runs == 0)
-        text = " ".join([words[i] for i in plain.tolist()])
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        text = " ".join([w if run == 1 else f"{w[:-1]} {w[-1]}" for w, run in zip(normal, runs.tolist()) if run])
+        ids = np.array(runs_only.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
         ends = np.flatnonzero(last[ids])[np.cumsum(runs[plain]) - 1] + 1 if len(plain) else np.zeros(0, np.int64)
         more, lengths = joined(e.ids for e in tokenizer.encode_batch_fast([words[i] for i in other.tolist()], add_special_tokens=False))
         sizes = np.zeros(len(words), np.int64)
@@ -118,7 +125,7 @@ def _encoder(model: bytes) -> WordIds:
         out[owner], out[~owner] = ids, more
         return out, sizes
 
-    return WordIds(encode)
+    return HashedWordIds(encode)
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from shoreflow.llm import packing, sentencepiece_codec, token_counts
-from shoreflow.llm.tokenizers import joined, tokenizer_path
+from shoreflow.llm.tokenizers import HashedWordIds, joined, tokenizer_path
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files that TOKENIZER_DIR names")
 
@@ -118,6 +118,21 @@ def test_every_letter_gets_the_ids_of_the_tokenizer():
     assert counts.tolist() == sizes.tolist() and ids.tolist() == want.tolist()
 
 
+def test_words_of_whole_texts_are_encoded_once():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return joined([ord(c) for c in word] for word in words)
+
+    ids = HashedWordIds(encode, limit=1000)
+    for texts in (["b\ta é b", "", " a\n"], ["é c", "a"], [" ".join(map(str, range(100, 200)))], ["a b"]):
+        want, sizes = joined([ord(c) for c in "".join(text.split())] for text in texts)
+        found, counts = ids(texts)
+        assert found.tolist() == want.tolist() and counts.tolist() == sizes.tolist()
+    assert asked == ["b", "a", "é", "c", *map(str, range(100, 200)), "a", "b"]  # the full table starts afresh
+
+
 def test_small_partitions_share_windows(spark):
     docs = spark.range(400).selectExpr("id as doc_id", "repeat('word ', 200 + int(id * 37 % 900)) as text").repartition(80)
     sequences = packing.pack(docs).groupBy("sequence_id").agg({"length": "sum"}).collect()
