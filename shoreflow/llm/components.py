@@ -27,6 +27,13 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
             .where("u != v").distinct())
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node is tied to one smaller node at most, and that one to none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("ties"), F.lit(0).alias("tied_to")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("ties").alias("ties"), F.max("tied_to").alias("tied_to")).where("ties + tied_to > 1 and ties > 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node in ``links`` (columns ``u`` and ``v``).
 
@@ -35,13 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the links. Nodes without links are not listed. Each round is
     written to the checkpoint folder, so a lost executor costs one round.
     """
-    edges = materialize(links.where("u != v").select("u", "v").distinct())
-    state = None
-    while True:
-        after = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
-        if after == state:
-            break
-        state = after
+    edges = materialize(links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    while not _settled(edges):
         edges = materialize(_stars(_stars(edges, large=True), large=False))
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

@@ -37,6 +37,7 @@ FRAGMENT_BITS = 3
 FILTER_BITS = 22
 PARITY_WORDS = 16  # 64-bit words of the parity sketch that rules out most candidates before texts are compared
 HOT_CLASS = 25  # n-grams in about 16,000 documents or more are first joined in parts
+SENT_BITS = np.uint64((1 << 64) - (1 << 24))  # of an n-gram's hash: 40 find all candidates, and few that share no n-gram
 SENT_SLOTS = 1 << 16  # sets that a task remembers to have sent, so that copies of one text are not exchanged each
 
 
@@ -60,15 +61,26 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return docs[new], hashes[new]
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts as compressed bit planes: most are 0 or 1, which takes less than a bit each."""
+    planes = [np.packbits(counts >> k & 1) for k in range(int(counts.max()).bit_length())]
+    return zstandard.compress(b"".join(plane.tobytes() for plane in planes), 1)
+
+
+def unpack_counts(packed: bytes, size: int) -> np.ndarray:
+    """What :func:`pack_counts` was given; ``size`` is a multiple of 8."""
+    planes = np.unpackbits(np.frombuffer(zstandard.decompress(packed), np.uint8)).reshape(-1, size)
+    return sum((plane.astype(np.uint64) << np.uint64(k) for k, plane in enumerate(planes)), np.zeros(size, np.uint64))
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
     """One pass over the texts: each document's set size and set key, and blocks of n-gram bucket counts."""
     names = ["doc_id", "n_shingles", "set_key", "parity", "block", "counts"]
     parity_bits = 64 * PARITY_WORDS
 
     def counted(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
         for block in np.flatnonzero(counts.reshape(-1, BLOCK).any(1)).tolist():
-            packed = packer.compress(counts[block * BLOCK:(block + 1) * BLOCK].astype(np.uint32).tobytes())
+            packed = pack_counts(counts[block * BLOCK:(block + 1) * BLOCK])
             yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [
                 pa.nulls(1, pa.list_(pa.int64())), pa.array([block], pa.int32()), pa.array([packed])], names)
 
@@ -106,8 +118,7 @@ def _frequency_classes(blocks: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(zstandard.decompress(counts.as_py()), np.uint32)
-                totals[block] = totals.get(block, 0) + part.astype(np.uint64)
+                totals[block] = totals.get(block, 0) + unpack_counts(counts.as_py(), BLOCK)
         for block, total in totals.items():
             classes = np.where(total < 16, total, 12 + np.log2(np.maximum(total, 1))).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([classes.tobytes()])], ["block", "classes"])
@@ -148,7 +159,7 @@ def _first_shingles(docs: DataFrame, classes: np.ndarray) -> DataFrame:
                 kept = new[owner] & (place <= (sizes - (4 * sizes + 4) // 5)[owner])
                 hot = np.clip(rank[order][kept].astype(np.int64) - HOT_CLASS, 0, 31)
                 starts = np.append(0, np.cumsum(np.bincount(owner[kept], minlength=b - a))).astype(np.int32)
-                grams = pa.StructArray.from_arrays([pa.array(hashes[order][kept].view(np.int64)), pa.array(place[kept] << 5 | hot)],
+                grams = pa.StructArray.from_arrays([pa.array((hashes[order][kept] & SENT_BITS).view(np.int64)), pa.array(place[kept] << 5 | hot)],
                                                    ["gram", "place"])
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes.astype(np.int32)),
                                                   pa.ListArray.from_arrays(pa.array(starts), grams)], names)
@@ -302,8 +313,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows = materialize(_across_components(rows))
     rest = (rows.select("gram", "band", "component", _set().alias("a"))
             .join(rows.select("gram", "band", F.col("component").alias("other"), _set().alias("b")), ["gram", "band"]).where("component < other"))
-    links = links.union(_links(docs, classes, _pairs(rest)))
-    component = connected_components(links)
+    more = materialize(_links(docs, classes, _pairs(rest)))
+    if not more.isEmpty():
+        component = connected_components(links.union(more))
     return (sets.join(classes.drop("parity"), ["set_key", "n_shingles"]).join(component, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
 

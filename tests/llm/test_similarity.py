@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from shoreflow.llm import embedding_dedup, ngram_join
+from shoreflow.llm import components, embedding_dedup, ngram_join
 from shoreflow.llm.components import connected_components
 
 
@@ -29,6 +29,20 @@ def test_components_of_a_chain_and_a_star(spark):
     assert connected_components(spark.createDataFrame([], "u long, v long")).count() == 0
 
 
+def test_nodes_tied_to_their_smallest_take_no_round(spark, monkeypatch):
+    monkeypatch.setattr(components, "_stars", None)
+    links = spark.createDataFrame([(1, 2), (3, 1), (5, 9), (9, 5)], "u long, v long")
+    assert sorted(map(tuple, connected_components(links).collect())) == [(1, 1), (2, 1), (3, 1), (5, 5), (9, 5)]
+
+
+def test_ngram_counts_take_less_than_a_bit_where_most_are_zero():
+    counts = np.random.default_rng(5).poisson(0.15, 1 << 16).astype(np.uint16)
+    assert len(ngram_join.pack_counts(counts)) < len(counts) / 8
+    counts[7] = 65535
+    for some in (counts, np.zeros(64, np.uint16)):
+        assert ngram_join.unpack_counts(ngram_join.pack_counts(some), len(some)).tolist() == some.tolist()
+
+
 def edited(words, changes):
     words = list(words)
     for _ in range(changes):
