@@ -35,7 +35,8 @@ TEXTS_AT_ONCE = 512
 PARTITION_BYTES = 4 << 20  # smaller input partitions are joined, as each one ends in a window that is not full
 _MARKS = tuple(".,;:!?")
 _OWN_CASE = re.compile("[\u03a3\u0130\u0300-\u036f]")  # letters that change in lower case in ways that depend on their neighbours
-_IN_A_RUN = re.compile(r"[,.](?<![^\W_].)(?=\s)")  # neighbouring marks form one token run
+# Neighbouring marks form one token run, and the normal form of some letters outside the Latin script ends in a mark.
+_IN_A_RUN = re.compile("[,.](?<![0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f].)(?=\\s)")
 
 
 def difference(sizes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:

@@ -118,6 +118,16 @@ def test_every_letter_gets_the_ids_of_the_tokenizer():
     assert counts.tolist() == sizes.tolist() and ids.tolist() == want.tolist()
 
 
+def test_marks_after_letters_that_end_in_a_mark_stay_with_them():
+    from tokenizers import Tokenizer
+
+    encode, library = packing._encoder(read("word_bpe_49k.json")), Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    texts = ["\u0958, a", "\u0130. a", "\u00e9, a. b"]
+    ids, counts = encode([packing.split_words(t) for t in texts])
+    want, sizes = joined(e.ids for e in library.encode_batch(texts, add_special_tokens=False))
+    assert counts.tolist() == sizes.tolist() and ids.tolist() == want.tolist()
+
+
 def test_words_of_whole_texts_are_encoded_once():
     asked = []
 
